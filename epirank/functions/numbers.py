@@ -29,12 +29,14 @@ def cast_long(cell) -> Column:
     fraction give the integer part, truncated toward zero ('12.7' -> 12,
     '-3.9' -> -3, '.5' -> 0, '5.' -> 5).  Exponents, blanks, words and values
     outside the 64-bit range give null; nothing raises.
+
+    One pattern test validates the text; the integer part is the text before
+    the '.', so no second regular expression runs per cell.
     """
     text = F.trim(_col(cell))
-    sign = F.regexp_extract(text, r"^([+-]?)", 1)
-    digits = F.regexp_extract(text, r"^[+-]?([0-9]*)", 1)
-    whole = F.concat(sign, F.when(digits == "", F.lit("0")).otherwise(digits))
-    return F.when(text.rlike(LENIENT_NUMBER), whole.try_cast("bigint")).cast("bigint")
+    whole = F.substring_index(text, ".", 1)
+    value = F.when(whole.isin("", "+", "-"), F.lit(0).cast("bigint")).otherwise(whole.try_cast("bigint"))
+    return F.when(text.rlike(LENIENT_NUMBER), value).cast("bigint")
 
 
 def truncate_number(cell) -> Column:
@@ -43,9 +45,11 @@ def truncate_number(cell) -> Column:
     number, including 'nan' and 'inf', gives null; see ``parses_as_number``.
     """
     text = F.trim(_col(cell))
-    return F.when(
-        text.rlike(DECIMAL_NUMBER), text.try_cast("double").try_cast("bigint")
-    ).cast("bigint")
+    number = text.try_cast("double")
+    # Doubles from 2**63 up would saturate to the largest long; they are out
+    # of range instead.
+    in_range = (number >= F.lit(-(2.0**63))) & (number < F.lit(2.0**63))
+    return F.when(text.rlike(DECIMAL_NUMBER) & in_range, number.try_cast("bigint")).cast("bigint")
 
 
 def parses_as_number(cell) -> Column:

@@ -90,34 +90,57 @@ def run_validate_series_rows(spark: SparkSession, tables_dir: str, out_dir: str
     return problems
 
 
-def cell_profile(lines: DataFrame) -> DataFrame:
+def cell_profile(lines: DataFrame, labels: DataFrame) -> DataFrame:
     """Per file and day label: how many cells are present, blank, unreadable
-    leniently, not numbers strictly, fractional or negative."""
+    leniently, not numbers strictly, fractional or negative.
+
+    Cells are exploded with their position only (the header's labels are
+    attached after aggregating, per file and position), each cell is parsed
+    once in a projection, and the counts are partial/final aggregates keyed
+    by (file, position).  ``labels`` maps (file_name, pos) to the label.
+    """
     cells = lines.select(
-        "file_name", "labels", F.posexplode("cells").alias("pos", "cell")
-    ).where(F.col("pos") < F.size("labels"))
-    trimmed = F.trim("cell")
-    lenient = cast_long("cell")
-    strict = truncate_number("cell")
-    profile = cells.groupBy("file_name", "pos").agg(
-        F.first(F.element_at("labels", F.col("pos") + 1)).alias("label"),
+        "file_name", F.size("labels").alias("n_labels"), F.posexplode("cells").alias("pos", "cell")
+    ).where(F.col("pos") < F.col("n_labels"))
+    parsed = cells.select(
+        "file_name",
+        "pos",
+        F.trim("cell").alias("trimmed"),
+        cast_long("cell").alias("lenient"),
+        truncate_number("cell").alias("strict"),
+    )
+    profile = parsed.groupBy("file_name", "pos").agg(
         F.count(F.lit(1)).alias("present"),
-        F.count_if(trimmed == "").alias("blank"),
-        F.count_if((trimmed != "") & lenient.isNull()).alias("lenient_null"),
-        F.count_if(strict.isNull()).alias("not_number"),
-        F.count_if(lenient.isNotNull() & strict.isNotNull() & trimmed.rlike("[.eE]")).alias("fractional"),
-        F.count_if(lenient < 0).alias("negative"),
+        F.count_if(F.col("trimmed") == "").alias("blank"),
+        F.count_if((F.col("trimmed") != "") & F.col("lenient").isNull()).alias("lenient_null"),
+        F.count_if(F.col("strict").isNull()).alias("not_number"),
+        F.count_if(
+            F.col("lenient").isNotNull() & F.col("strict").isNotNull() & F.col("trimmed").rlike("[.eE]")
+        ).alias("fractional"),
+        F.count_if(F.col("lenient") < 0).alias("negative"),
     )
-    return profile.select(
+    return profile.join(labels, ["file_name", "pos"], "inner").select(
         "file_name", "label", (F.col("pos") + 1).cast("int").alias("position"),
         "present", "blank", "lenient_null", "not_number", "fractional", "negative",
     )
 
 
+def header_labels(series_files: DataFrame) -> DataFrame:
+    """One row per (file, day label): file_name, pos (0-based), label."""
+    from epirank.sources.series import ENTITY_LABELS
+
+    return series_files.select(
+        "file_name",
+        F.posexplode(F.slice("header", ENTITY_LABELS + 1, F.greatest(F.size("header") - ENTITY_LABELS, F.lit(0)))).alias(
+            "pos", "label"
+        ),
+    )
+
+
 def run_series_cell_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Job: column-by-column profile of the count cells of every file."""
     tables = Tables(spark, tables_dir)
-    return cell_profile(all_series_lines(tables.series_rows, tables.series_files))
+    return cell_profile(all_series_lines(tables.series_rows, tables.series_files), header_labels(tables.series_files))
 
 
 # ------------------------------------------------------------ join losses

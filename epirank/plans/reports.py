@@ -31,7 +31,7 @@ from epirank.operators.ranking import top_k
 from epirank.plans.dimension import build_dimension_table
 from epirank.session import new_work_dir
 from epirank.sinks.tables import write_single_csv
-from epirank.sources.series import DEFAULT_SERIES_FILE, cell_at_label, latest_column, series_lines
+from epirank.sources.series import DEFAULT_SERIES_FILE, cell_at_label, file_header, latest_column, series_lines
 from epirank.sources.tables import Tables
 
 CURATED_COLUMNS = ("country", "region", "population", "total_cases", "infection_rate_percentage")
@@ -107,30 +107,30 @@ def curated_rate_report_per_day(
 ) -> DataFrame:
     """The curated report for every day label of the file, ranked 1..k.
 
-    Each line's cells are exploded with their positions (only positions
-    under a header label), summed per (label, country) with map-side
-    combining, joined once to the dimension, and ranked per label with a
-    window partitioned by label: each window partition holds at most one row
-    per (country, dimension row), never a whole table.
+    Each line's cells are exploded with their positions only (positions
+    under a header label), parsed once, summed per (position, country) with
+    map-side combining, joined once to the dimension and ranked per day with
+    a window partitioned by position: a window partition holds at most one
+    row per (country, dimension row), never a whole table.  Labels are
+    attached at the end from the file's single header row.
     """
     lines = series_lines(series_rows, series_files, file_name)
     cells = lines.select(
-        "country", "labels", F.posexplode("cells").alias("pos", "cell")
-    ).where(F.col("pos") < F.size("labels"))
-    per_day = cells.select(
-        F.element_at("labels", F.col("pos") + 1).alias("label"),
-        "country",
-        cast_long("cell").alias("value"),
-    )
-    totals = per_day.groupBy("label", "country").agg(F.sum("value").alias("total_cases"))
+        "country", F.size("labels").alias("n_labels"), F.posexplode("cells").alias("pos", "cell")
+    ).where(F.col("pos") < F.col("n_labels"))
+    per_day = cells.select("pos", "country", cast_long("cell").alias("value"))
+    totals = per_day.groupBy("pos", "country").agg(F.sum("value").alias("total_cases"))
     positive = filter_positive_total(totals)
     joined = positive.join(dimension.select("country", "population", "region"), "country", "inner")
     rated = joined.withColumn(
         "infection_rate_percentage", round_half_up(percentage("total_cases", "population"))
     )
     order = [F.col("infection_rate_percentage").desc_nulls_last()] + [F.col(c).asc_nulls_last() for c in CURATED_TIEBREAK]
-    ranked = rated.withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy(*order)))
-    return ranked.where(F.col("rank") <= k).select("label", F.col("rank").cast("int"), *CURATED_COLUMNS)
+    ranked = rated.withColumn("rank", F.row_number().over(Window.partitionBy("pos").orderBy(*order)))
+    labels = file_header(series_files, file_name).select(F.posexplode("labels").alias("pos", "label"))
+    return ranked.where(F.col("rank") <= k).join(F.broadcast(labels), "pos", "inner").select(
+        "label", F.col("rank").cast("int"), *CURATED_COLUMNS
+    )
 
 
 # ------------------------------------------------------------------ raw
