@@ -19,6 +19,19 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def is_json_array(body) -> Column:
+    """True when the body is one complete JSON array.
+
+    ``json_array_length`` walks the whole array with a streaming parser
+    without building the element strings, so it is the cheap test; a body
+    with text after the closing bracket is rejected by the shape check.
+    """
+    b = _col(body)
+    trimmed = F.trim(b)
+    shaped = trimmed.startswith("[") & trimmed.endswith("]")
+    return F.coalesce(shaped & F.json_array_length(b).isNotNull(), F.lit(False))
+
+
 def json_array_elements(body) -> Column:
     """The elements of a JSON array body, each as JSON text, in order.
 

@@ -21,7 +21,7 @@ from epirank.plans.reports import (
     raw_rate_report,
 )
 from epirank.session import new_work_dir
-from epirank.sources.series import DEFAULT_SERIES_FILE, all_series_lines, cell_at_label, series_lines
+from epirank.sources.series import DEFAULT_SERIES_FILE, all_series_lines, cell_at_label, series_headers, series_lines
 from epirank.sources.tables import Tables
 
 # ------------------------------------------------------------ cell parsing
@@ -49,6 +49,24 @@ def run_truncate_number(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------ line checks
 
 
+def problem_list(country=None):
+    """Array of the problems of a line with ``cells`` and ``labels``; a
+    blank country is null in ``country`` (default: the ``country`` column)."""
+    n_cells = F.size("cells")
+    n_labels = F.size("labels")
+    country = F.col("country") if country is None else country
+    latest = cell_at_label()
+    return F.array_compact(
+        F.array(
+            F.when(n_cells < n_labels, F.lit("short")),
+            F.when(n_cells > n_labels, F.lit("long")),
+            F.when(country.isNull(), F.lit("blank_country")),
+            F.when(cast_long(latest).isNull(), F.lit("bad_latest")),
+            F.when(truncate_number(latest).isNull(), F.lit("not_number")),
+        )
+    )
+
+
 def line_problems(lines: DataFrame) -> DataFrame:
     """One row per (line, problem): row_id, file_name, problem, cells, labels.
 
@@ -56,38 +74,47 @@ def line_problems(lines: DataFrame) -> DataFrame:
     'blank_country', 'bad_latest' (last-label cell missing or null by the
     lenient conversion), 'not_number' (that cell does not parse strictly).
     """
-    n_cells = F.size("cells")
-    n_labels = F.size("labels")
-    latest = cell_at_label()
-    checks = F.array(
-        F.when(n_cells < n_labels, F.lit("short")),
-        F.when(n_cells > n_labels, F.lit("long")),
-        F.when(F.col("country").isNull(), F.lit("blank_country")),
-        F.when(cast_long(latest).isNull(), F.lit("bad_latest")),
-        F.when(truncate_number(latest).isNull(), F.lit("not_number")),
-    )
-    flagged = lines.select(
+    return lines.select(
         "row_id",
         "file_name",
-        F.explode(F.array_compact(checks)).alias("problem"),
-        n_cells.cast("int").alias("cells"),
-        n_labels.cast("int").alias("labels"),
+        F.explode(problem_list()).alias("problem"),
+        F.size("cells").cast("int").alias("cells"),
+        F.size("labels").cast("int").alias("labels"),
+    )
+
+
+def quarantined_lines(series_rows: DataFrame, series_files: DataFrame) -> DataFrame:
+    """Whole lines that have at least one problem, with ``problems`` (array)
+    and ``labels`` (the header's day-label count)."""
+    with_header = series_rows.join(series_headers(series_files), "file_name", "inner")
+    blank_as_null = F.when(F.col("country") != "", F.col("country"))
+    tagged = with_header.withColumn("problems", problem_list(blank_as_null))
+    return tagged.where(F.size("problems") > 0).select(
+        *series_rows.columns, "problems", F.size("labels").cast("int").alias("labels")
     )
-    return flagged
 
 
 def run_validate_series_rows(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Job: check every line of every series file against its header; write
-    the problem lines to a quarantine table and the clean lines to their own
-    table, and return the problems."""
+    """Job: check every line of every series file against its header, write
+    the lines with problems to a quarantine table (partitioned by file) and
+    return one row per (line, problem) as written.
+
+    Clean lines stay where they are for the reports.  The check is one
+    narrow pass over the lines (the header side is a broadcast of one row
+    per file); only the problem lines are written.
+    """
     tables = Tables(spark, tables_dir)
     out = out_dir or new_work_dir(spark, "series-validation")
-    lines = all_series_lines(tables.series_rows, tables.series_files)
-    problems = line_problems(lines).checkpoint(eager=True)
-    problems.write.mode("overwrite").partitionBy("problem").parquet(f"{out}/quarantined_lines")
-    clean = tables.series_rows.join(problems.select("row_id"), "row_id", "left_anti")
-    clean.write.mode("overwrite").partitionBy("file_name").parquet(f"{out}/clean_lines")
-    return problems
+    path = f"{out}/quarantined_lines"
+    quarantined_lines(tables.series_rows, tables.series_files).write.mode("overwrite").partitionBy("file_name").parquet(path)
+    written = spark.read.parquet(path)
+    return written.select(
+        "row_id",
+        "file_name",
+        F.explode("problems").alias("problem"),
+        F.size("cells").cast("int").alias("cells"),
+        "labels",
+    )
 
 
 def cell_profile(lines: DataFrame, labels: DataFrame) -> DataFrame:

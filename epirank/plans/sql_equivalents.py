@@ -387,3 +387,163 @@ SELECT country, lines FROM (
   FROM series_rows GROUP BY NULLIF(country, '')
 ) WHERE lines >= 0.01 * total
 """
+
+# ------------------------------------------------ landed records and raw report
+
+
+def _landed_fields() -> str:
+    return """
+landed_fields AS (
+  SELECT 'landing/records/' || cca3 || '.json' AS key,
+         json_extract_string(record, '$.name.common') AS country,
+         json_extract_string(record, '$.cca3') AS cca3,
+         TRY_CAST(json_extract_string(record, '$.population') AS BIGINT) AS population,
+         json_extract_string(record, '$.region') AS region
+  FROM landing
+)"""
+
+
+def _strict_totals(file_name: str = DEFAULT_FILE) -> str:
+    return f"""
+strict_totals AS (
+  SELECT NULLIF(r.country, '') AS country,
+         CAST(SUM({_truncate_number("r.cells[len(f.header) - 4]")}) AS BIGINT) AS total_cases
+  FROM series_rows r JOIN series_files f ON r.file_name = f.file_name
+  WHERE r.file_name = '{file_name}'
+  GROUP BY NULLIF(r.country, '')
+)"""
+
+
+SCAN_JSON_RECORDS_SQL = _with(VALID_FETCHES, _LANDING, _landed_fields()) + (
+    "SELECT key, country, cca3, population, region FROM landed_fields"
+)
+
+RAW_RATE_REPORT_SQL = _with(VALID_FETCHES, _LANDING, _landed_fields(), _strict_totals()) + f"""
+SELECT l.country, l.region, l.population, t.total_cases,
+       {_round_binary(_pct('t.total_cases', 'l.population'))} AS infection_rate_pct
+FROM landed_fields l JOIN strict_totals t ON l.country = t.country
+WHERE l.population <> 0
+ORDER BY infection_rate_pct DESC, l.key ASC
+LIMIT 20
+"""
+
+JOIN_RECORDS_TO_TOTALS_SQL = _with(VALID_FETCHES, _series()) + """
+SELECT r.pos, r.cca3, r.country, r.population, r.region, t.total_cases
+FROM latest_records r JOIN totals t ON r.country = t.country
+"""
+
+STABLE_TOP_K_SQL = _with(VALID_FETCHES, _series()) + f""",
+last_pos AS (
+  SELECT max(pos) AS pos FROM latest_records WHERE cca3 <> '' GROUP BY cca3
+),
+records_rated AS (
+  SELECT r.cca3, r.country, t.total_cases, r.population,
+         {_round_binary(_pct('t.total_cases', 'r.population'))} AS rate
+  FROM latest_records r JOIN totals t ON r.country = t.country
+  WHERE r.pos IN (SELECT pos FROM last_pos) AND t.total_cases IS NOT NULL AND r.population <> 0
+)
+SELECT CAST(row_number() OVER (ORDER BY rate DESC, cca3 ASC) AS INTEGER) AS rank,
+       cca3, country, total_cases, population, rate
+FROM records_rated ORDER BY rate DESC, cca3 ASC LIMIT 20
+"""
+
+# ------------------------------------------------------------- line checks
+
+_ALL_LINES = f"""
+all_lines AS (
+  SELECT r.row_id, r.file_name, NULLIF(r.country, '') AS country,
+         CAST(len(r.cells) AS INTEGER) AS cells, CAST(len(f.header) - 4 AS INTEGER) AS labels,
+         CASE WHEN len(f.header) - 4 > 0 THEN r.cells[len(f.header) - 4] END AS latest
+  FROM series_rows r JOIN series_files f ON r.file_name = f.file_name
+)"""
+
+VALIDATE_SERIES_ROWS_SQL = _with(_ALL_LINES) + f"""
+SELECT row_id, file_name, problem, cells, labels FROM (
+  SELECT row_id, file_name, cells, labels, unnest([
+    CASE WHEN cells < labels THEN 'short' END,
+    CASE WHEN cells > labels THEN 'long' END,
+    CASE WHEN country IS NULL THEN 'blank_country' END,
+    CASE WHEN {_cast_long('latest')} IS NULL THEN 'bad_latest' END,
+    CASE WHEN {_truncate_number('latest')} IS NULL THEN 'not_number' END
+  ]) AS problem
+  FROM all_lines
+) WHERE problem IS NOT NULL
+"""
+
+SERIES_CELL_QUALITY_SQL = f"""
+WITH cells AS (
+  SELECT r.file_name, f.header, unnest(r.cells) AS cell, generate_subscripts(r.cells, 1) AS position
+  FROM series_rows r JOIN series_files f ON r.file_name = f.file_name
+), parsed AS (
+  SELECT file_name, header[position + 4] AS label, CAST(position AS INTEGER) AS position, trim(cell) AS trimmed,
+         {_cast_long('cell')} AS lenient, {_truncate_number('cell')} AS strict
+  FROM cells WHERE position <= len(header) - 4
+)
+SELECT file_name, label, position,
+       CAST(COUNT(*) AS BIGINT) AS present,
+       CAST(COUNT(*) FILTER (WHERE trimmed = '') AS BIGINT) AS blank,
+       CAST(COUNT(*) FILTER (WHERE trimmed <> '' AND lenient IS NULL) AS BIGINT) AS lenient_null,
+       CAST(COUNT(*) FILTER (WHERE strict IS NULL) AS BIGINT) AS not_number,
+       CAST(COUNT(*) FILTER (WHERE lenient IS NOT NULL AND strict IS NOT NULL
+                                 AND regexp_matches(trimmed, '[.eE]')) AS BIGINT) AS fractional,
+       CAST(COUNT(*) FILTER (WHERE lenient < 0) AS BIGINT) AS negative
+FROM parsed GROUP BY file_name, label, position
+"""
+
+RATE_REPORT_PER_DAY_SQL = _with(VALID_FETCHES) + f""",
+day_cells AS (
+  SELECT NULLIF(r.country, '') AS country, unnest(r.cells) AS cell,
+         generate_subscripts(r.cells, 1) AS position, f.header
+  FROM series_rows r JOIN series_files f ON r.file_name = f.file_name
+  WHERE r.file_name = '{DEFAULT_FILE}'
+),
+day_totals AS (
+  SELECT header[position + 4] AS label, position, country,
+         CAST(SUM({_cast_long('cell')}) AS BIGINT) AS total_cases
+  FROM day_cells WHERE position <= len(header) - 4
+  GROUP BY header[position + 4], position, country
+),
+day_rated AS (
+  SELECT t.label, t.country, d.region, d.population, t.total_cases,
+         {_round_half_up(_pct('t.total_cases', 'd.population'))} AS infection_rate_percentage
+  FROM day_totals t JOIN dimension d ON t.country = d.country
+  WHERE t.total_cases > 0
+)
+SELECT label, rank, country, region, population, total_cases, infection_rate_percentage FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY label ORDER BY {CURATED_ORDER}) AS INTEGER) AS rank
+  FROM day_rated
+) WHERE rank <= 20
+"""
+
+# ----------------------------------------------------------------- notices
+
+DEDUP_ARRIVAL_NOTICES_SQL = """
+SELECT DISTINCT msg_id, event_time, received_at, event_name, object_key, object_size, etag
+FROM arrival_notices
+"""
+
+ARRIVAL_REFRESH_TRIGGERS_SQL = """
+SELECT DISTINCT msg_id, event_time, object_key,
+       left(regexp_extract(object_key, '[^/]*$'), -5) AS cca3
+FROM arrival_notices
+WHERE starts_with(event_name, 'ObjectCreated:') AND starts_with(object_key, 'landing/records/')
+  AND ends_with(object_key, '.json')
+"""
+
+# ----------------------------------------------------------- element texts
+
+EXPLODE_JSON_ARRAY_SQL = _with(VALID_FETCHES) + (
+    "SELECT fetch_id, pos, CAST(element AS VARCHAR) AS element FROM fetch_elements"
+)
+
+ENCODE_JSON_SQL = _with(VALID_FETCHES) + "SELECT pos, CAST(element AS VARCHAR) AS json FROM latest_records"
+
+LAST_PER_KEY_SQL = _with(VALID_FETCHES) + """
+SELECT cca3, CAST(max(pos) AS INTEGER) AS pos, CAST(arg_max(element, pos) AS VARCHAR) AS record
+FROM latest_records WHERE cca3 <> '' GROUP BY cca3
+"""
+
+WRITE_KEYED_JSON_SQL = _with(VALID_FETCHES) + """
+SELECT 'landing/records/' || cca3 || '.json' AS key, CAST(arg_max(element, pos) AS VARCHAR) AS record
+FROM latest_records WHERE cca3 <> '' GROUP BY cca3
+"""

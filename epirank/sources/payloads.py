@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epirank.functions.json import decode_record, decode_record_strict, json_array_elements
+from epirank.functions.json import decode_record, decode_record_strict, is_json_array, json_array_elements
 
 
 def with_elements(fetches: DataFrame) -> DataFrame:
@@ -38,13 +38,16 @@ def valid_fetches(fetches: DataFrame) -> DataFrame:
 def latest_valid_fetch(fetches: DataFrame) -> DataFrame:
     """The valid fetch with the greatest fetched_at, ties by greatest fetch_id.
 
-    Columns: fetch_id, fetched_at, elements (zero or one row).
+    Columns: fetch_id, fetched_at, elements (zero or one row).  Validity is
+    checked with the cheap array test over every status-200 body; only the
+    chosen body is split into element strings.
     """
-    valid = valid_fetches(fetches)
-    newest = valid.agg(F.max(F.struct("fetched_at", "fetch_id")).alias("newest")).select(
+    ok = fetches.where((F.col("http_status") == 200) & is_json_array("body"))
+    newest = ok.agg(F.max(F.struct("fetched_at", "fetch_id")).alias("newest")).select(
         F.col("newest.fetch_id").alias("fetch_id")
     )
-    return valid.join(F.broadcast(newest), "fetch_id", "left_semi")
+    chosen = fetches.where(F.col("http_status") == 200).join(F.broadcast(newest), "fetch_id", "left_semi")
+    return chosen.select("fetch_id", "fetched_at", json_array_elements("body").alias("elements"))
 
 
 def explode_elements(valid: DataFrame) -> DataFrame:
@@ -96,7 +99,6 @@ def classify_fetches(fetches: DataFrame) -> DataFrame:
     """
     body = F.col("body")
     trimmed = F.trim(body)
-    elements = json_array_elements(body)
     # A complete JSON value of any kind parses as a variant; trailing text
     # after a value is rejected as well.
     any_value = F.try_parse_json(body).isNotNull()
@@ -104,7 +106,7 @@ def classify_fetches(fetches: DataFrame) -> DataFrame:
         "reason",
         F.when(F.col("http_status") != 200, F.lit("http_error"))
         .when(body.isNull() | (trimmed == ""), F.lit("empty_body"))
-        .when(elements.isNotNull(), F.lit(None).cast("string"))
+        .when(is_json_array(body), F.lit(None).cast("string"))
         .when(~any_value, F.lit("invalid_json"))
         .otherwise(F.lit("not_array")),
     )

@@ -45,6 +45,14 @@ def series_lines(series_rows: DataFrame, series_files: DataFrame, file_name: str
     return lines.join(F.broadcast(file_header(series_files, file_name)), "file_name", "inner")
 
 
+def series_headers(series_files: DataFrame) -> DataFrame:
+    """Day labels of every file: file_name, labels."""
+    return series_files.select(
+        "file_name",
+        F.slice("header", ENTITY_LABELS + 1, F.greatest(F.size("header") - ENTITY_LABELS, F.lit(0))).alias("labels"),
+    )
+
+
 def all_series_lines(series_rows: DataFrame, series_files: DataFrame) -> DataFrame:
     """Lines of every file with their own header's day labels.
 
@@ -52,10 +60,7 @@ def all_series_lines(series_rows: DataFrame, series_files: DataFrame) -> DataFra
     promise, so the join is left to the planner, which broadcasts it after
     measuring it.
     """
-    headers = series_files.select(
-        "file_name",
-        F.slice("header", ENTITY_LABELS + 1, F.greatest(F.size("header") - ENTITY_LABELS, F.lit(0))).alias("labels"),
-    )
+    headers = series_headers(series_files)
     lines = series_rows.select(
         "row_id",
         "file_name",
