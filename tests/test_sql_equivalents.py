@@ -7,7 +7,8 @@ import math
 import duckdb
 import pytest
 
-from epirank.plans import dimension, quality, reports, responses, store, sync
+from epirank.plans import dimension, quality, records, reports, responses, store, sync
+from epirank.streaming import notices
 from epirank.plans import sql_equivalents as sql
 
 TABLES = ("series_files", "series_rows", "payload_fetches", "dir_listing", "object_inventory", "arrival_notices")
@@ -50,6 +51,20 @@ CASES = [
     (store.run_orphan_stored_files, sql.ORPHAN_STORED_FILES_SQL),
     (sync.run_sync_history_counts, sql.SYNC_HISTORY_COUNTS_SQL),
     (sync.run_stale_stored_files, sql.STALE_STORED_FILES_SQL),
+    (responses.run_explode_json_array, sql.EXPLODE_JSON_ARRAY_SQL),
+    (responses.run_encode_json, sql.ENCODE_JSON_SQL),
+    (records.run_last_per_key, sql.LAST_PER_KEY_SQL),
+    (records.run_write_keyed_json, sql.WRITE_KEYED_JSON_SQL),
+    (records.run_ingest_country_records, sql.INGEST_COUNTRY_RECORDS_SQL),
+    (records.run_scan_json_records, sql.SCAN_JSON_RECORDS_SQL),
+    (records.run_join_records_to_totals, sql.JOIN_RECORDS_TO_TOTALS_SQL),
+    (records.run_stable_top_k, sql.STABLE_TOP_K_SQL),
+    (records.run_raw_rate_report, sql.RAW_RATE_REPORT_SQL),
+    (quality.run_validate_series_rows, sql.VALIDATE_SERIES_ROWS_SQL),
+    (quality.run_series_cell_quality, sql.SERIES_CELL_QUALITY_SQL),
+    (reports.run_rate_report_per_day, sql.RATE_REPORT_PER_DAY_SQL),
+    (notices.run_dedup_arrival_notices, sql.DEDUP_ARRIVAL_NOTICES_SQL),
+    (notices.run_arrival_refresh_triggers, sql.ARRIVAL_REFRESH_TRIGGERS_SQL),
 ]
 
 
@@ -83,8 +98,17 @@ def test_job_matches_sql(spark, data_root, scale, job, statement):
     assert sorted_rows(df.collect()) == sorted_rows(expected.fetchall())
 
 
-def test_curated_report_order_matches_sql(spark, data_root):
+@pytest.mark.parametrize(
+    "job,statement",
+    [
+        (reports.run_curated_rate_report, sql.CURATED_RATE_REPORT_SQL),
+        (records.run_raw_rate_report, sql.RAW_RATE_REPORT_SQL),
+        (records.run_stable_top_k, sql.STABLE_TOP_K_SQL),
+    ],
+    ids=["curated", "raw", "stable_top_k"],
+)
+def test_report_order_matches_sql(spark, data_root, job, statement):
     tables_dir = f"{data_root}/sf0.01"
-    got = [tuple(normalise(v) for v in r) for r in reports.run_curated_rate_report(spark, tables_dir).collect()]
-    want = [tuple(normalise(v) for v in r) for r in duck(tables_dir).execute(sql.CURATED_RATE_REPORT_SQL).fetchall()]
+    got = [tuple(normalise(v) for v in r) for r in job(spark, tables_dir).collect()]
+    want = [tuple(normalise(v) for v in r) for r in duck(tables_dir).execute(statement).fetchall()]
     assert got == want
