@@ -111,3 +111,56 @@ def require_label(series_files: DataFrame, file_name: str, label: str) -> DataFr
         ).alias("position")
     )
     return checked
+
+
+# ------------------------------------------------------------ CSV files
+
+# A comma outside double quotes: followed by an even number of quotes.
+_FIELD_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+
+
+def _unquote(field):
+    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+    inner = F.substring(field, F.lit(2), F.length(field) - F.lit(2))
+    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
+def read_series_csv(spark, path: str):
+    """Read wide time-series CSV files into the line form.
+
+    Returns ``(series_rows, series_files)``: one row per data line (row_id
+    ascending in line order, province, country, lat, lon and the remaining
+    cells, each cell exactly as written, extra or missing cells kept as they
+    are) and one header row per file.  Fields may be double-quoted with
+    doubled quotes inside; records must not span lines.
+
+    Lines are split with a pattern that ignores commas inside quotes, so a
+    file is read as plain text in parallel splits; the header of each file is
+    its first line (smallest row id), found with a per-file ``min_by`` and
+    joined back as one row per file.
+    """
+    raw = spark.read.text(path).select(
+        F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        F.monotonically_increasing_id().alias("row_id"),
+        F.regexp_replace("value", "\r$", "").alias("line"),
+    )
+    fields = raw.where(F.col("line") != "").select(
+        "file_name", "row_id", F.transform(F.split("line", _FIELD_SPLIT), _unquote).alias("fields")
+    )
+    firsts = fields.groupBy("file_name").agg(
+        F.min("row_id").alias("header_row"), F.min_by("fields", "row_id").alias("header")
+    )
+    series_files = firsts.select("file_name", "header")
+    data = fields.join(firsts.select("file_name", "header_row"), "file_name", "inner").where(
+        F.col("row_id") != F.col("header_row")
+    )
+    series_rows = data.select(
+        "row_id",
+        "file_name",
+        F.coalesce(F.try_element_at("fields", F.lit(1)), F.lit("")).alias("province"),
+        F.coalesce(F.try_element_at("fields", F.lit(2)), F.lit("")).alias("country"),
+        F.coalesce(F.try_element_at("fields", F.lit(3)), F.lit("")).alias("lat"),
+        F.coalesce(F.try_element_at("fields", F.lit(4)), F.lit("")).alias("lon"),
+        F.slice("fields", ENTITY_LABELS + 1, F.greatest(F.size("fields") - ENTITY_LABELS, F.lit(0))).alias("cells"),
+    )
+    return series_rows, series_files
