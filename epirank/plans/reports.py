@@ -280,3 +280,86 @@ def run_project_report(spark: SparkSession, tables_dir: str, file_name: str = DE
     from epirank.operators.filters import project_report
 
     return project_report(run_join_totals_to_dimension(spark, tables_dir, file_name))
+
+
+# ------------------------------------------------------------------ rollups and trends
+
+
+def region_rate_report(series_rows: DataFrame, series_files: DataFrame, dimension: DataFrame, file_name: str = DEFAULT_SERIES_FILE) -> DataFrame:
+    """Curated rates rolled up per region and for all regions together.
+
+    Uses the same joined rows as the curated report (positive totals joined
+    by exact country).  Per region: countries (joined rows), population and
+    total_cases summed, and the rate of the sums rounded half-up.  The
+    dimension's null region is its own row; ``is_total`` marks the grand
+    total, told apart from it by ``grouping``.
+    """
+    lines = series_lines(series_rows, series_files, file_name)
+    positive = filter_positive_total(lenient_totals(lines).select("country", "total_cases"))
+    joined = join_totals_to_dimension(positive, dimension.select("country", "population", "region"))
+    rolled = joined.rollup("region").agg(
+        F.count(F.lit(1)).alias("countries"),
+        F.sum("population").alias("population"),
+        F.sum("total_cases").alias("total_cases"),
+        (F.grouping("region") == 1).alias("is_total"),
+    )
+    return rolled.select(
+        "region",
+        "is_total",
+        "countries",
+        "population",
+        "total_cases",
+        round_half_up(percentage("total_cases", "population")).alias("infection_rate_percentage"),
+    )
+
+
+def run_region_rate_report(spark: SparkSession, tables_dir: str, file_name: str = DEFAULT_SERIES_FILE) -> DataFrame:
+    """Job: curated rates per region and overall."""
+    tables = Tables(spark, tables_dir)
+    dimension = build_dimension_table(spark, tables.payload_fetches, f"{new_work_dir(spark, 'regions')}/countries")
+    return region_rate_report(tables.series_rows, tables.series_files, dimension, file_name)
+
+
+def daily_new_cases(series_rows: DataFrame, series_files: DataFrame, file_name: str = DEFAULT_SERIES_FILE) -> DataFrame:
+    """New cases per country and day from cumulative counts.
+
+    Per (country, day): total_cases is the lenient sum of the lines' cells
+    under that day; new_cases is the change from the previous day's total
+    (the first day's total for the first day; null when either total is
+    null); revised is true when the cumulative total fell, which marks an
+    upstream revision instead of reporting negative new cases silently.
+
+    Cells are exploded with positions and summed per (position, country) with
+    map-side combining; the day-over-day difference is a window partitioned
+    by country whose partitions hold one row per day label.
+    """
+    lines = series_lines(series_rows, series_files, file_name)
+    cells = lines.select(
+        "country", F.size("labels").alias("n_labels"), F.posexplode("cells").alias("pos", "cell")
+    ).where(F.col("pos") < F.col("n_labels"))
+    totals = cells.select("pos", "country", cast_long("cell").alias("value")).groupBy("country", "pos").agg(
+        F.sum("value").alias("total_cases")
+    )
+    previous = F.lag("total_cases").over(Window.partitionBy("country").orderBy("pos"))
+    first_day = F.row_number().over(Window.partitionBy("country").orderBy("pos")) == 1
+    changes = totals.select(
+        "country",
+        "pos",
+        "total_cases",
+        F.when(first_day, F.col("total_cases")).otherwise(F.col("total_cases") - previous).alias("new_cases"),
+    )
+    labels = file_header(series_files, file_name).select(F.posexplode("labels").alias("pos", "label"))
+    return changes.join(F.broadcast(labels), "pos", "inner").select(
+        "country",
+        "label",
+        (F.col("pos") + 1).cast("int").alias("position"),
+        "total_cases",
+        "new_cases",
+        (F.col("new_cases") < 0).alias("revised"),
+    )
+
+
+def run_daily_new_cases(spark: SparkSession, tables_dir: str, file_name: str = DEFAULT_SERIES_FILE) -> DataFrame:
+    """Job: new cases per country and day, with revisions flagged."""
+    tables = Tables(spark, tables_dir)
+    return daily_new_cases(tables.series_rows, tables.series_files, file_name)

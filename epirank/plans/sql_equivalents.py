@@ -547,3 +547,34 @@ WRITE_KEYED_JSON_SQL = _with(VALID_FETCHES) + """
 SELECT 'landing/records/' || cca3 || '.json' AS key, CAST(arg_max(element, pos) AS VARCHAR) AS record
 FROM latest_records WHERE cca3 <> '' GROUP BY cca3
 """
+
+# ------------------------------------------------------- rollups and trends
+
+REGION_RATE_REPORT_SQL = _with(VALID_FETCHES, _series()) + f"""
+SELECT region, is_total, countries, population, total_cases,
+       {_round_half_up(_pct('total_cases', 'population'))} AS infection_rate_percentage
+FROM (
+  SELECT region, grouping(region) = 1 AS is_total, CAST(COUNT(*) AS BIGINT) AS countries,
+         CAST(SUM(population) AS BIGINT) AS population, CAST(SUM(total_cases) AS BIGINT) AS total_cases
+  FROM joined GROUP BY ROLLUP (region)
+)
+"""
+
+DAILY_NEW_CASES_SQL = f"""
+WITH day_cells AS (
+  SELECT NULLIF(r.country, '') AS country, unnest(r.cells) AS cell,
+         generate_subscripts(r.cells, 1) AS position, f.header
+  FROM series_rows r JOIN series_files f ON r.file_name = f.file_name
+  WHERE r.file_name = '{DEFAULT_FILE}'
+), day_totals AS (
+  SELECT country, position, header[position + 4] AS label,
+         CAST(SUM({_cast_long('cell')}) AS BIGINT) AS total_cases
+  FROM day_cells WHERE position <= len(header) - 4
+  GROUP BY country, position, header[position + 4]
+)
+SELECT country, label, CAST(position AS INTEGER) AS position, total_cases, new_cases, new_cases < 0 AS revised
+FROM (
+  SELECT *, CASE WHEN row_number() OVER w = 1 THEN total_cases ELSE total_cases - lag(total_cases) OVER w END AS new_cases
+  FROM day_totals WINDOW w AS (PARTITION BY country ORDER BY position)
+)
+"""

@@ -65,6 +65,8 @@ CASES = [
     (reports.run_rate_report_per_day, sql.RATE_REPORT_PER_DAY_SQL),
     (notices.run_dedup_arrival_notices, sql.DEDUP_ARRIVAL_NOTICES_SQL),
     (notices.run_arrival_refresh_triggers, sql.ARRIVAL_REFRESH_TRIGGERS_SQL),
+    (reports.run_region_rate_report, sql.REGION_RATE_REPORT_SQL),
+    (reports.run_daily_new_cases, sql.DAILY_NEW_CASES_SQL),
 ]
 
 

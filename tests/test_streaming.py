@@ -164,3 +164,13 @@ def test_refresh_restart_resumes_without_replay(spark, scratch):
     assert len(calls) == 2
     final = [tuple(r) for r in read_ranked_report(spark, f"{scratch}/report").collect()]
     assert final == [tuple(r) for r in recompute().collect()]
+
+
+def test_replayed_batch_reuses_its_logged_plan(spark, scratch):
+    from epirank.streaming.ingest import planned_once
+
+    first = planned_once(spark, f"{scratch}/log", 7, lambda: spark.createDataFrame([("a",), ("b",)], "key string"))
+    again = planned_once(spark, f"{scratch}/log", 7, lambda: spark.createDataFrame([("c",)], "key string"))
+    assert sorted(r.key for r in first.collect()) == sorted(r.key for r in again.collect()) == ["a", "b"]
+    other = planned_once(spark, f"{scratch}/log", 8, lambda: spark.createDataFrame([("c",)], "key string"))
+    assert [r.key for r in other.collect()] == ["c"]
