@@ -50,18 +50,18 @@ def is_json_object(text) -> Column:
     return F.ltrim(_col(text)).startswith("{")
 
 
-def decode_record(text) -> Column:
+def decode_json(text) -> Column:
     """Parse record text into ``RECORD_SCHEMA``; absent fields and explicit
     nulls become null, unknown fields are ignored."""
     return F.from_json(_col(text), RECORD_SCHEMA)
 
 
-def decode_record_strict(text, what: str = "record") -> Column:
-    """``decode_record``, failing the job on an element that is not a JSON
+def decode_json_strict(text, what: str = "record") -> Column:
+    """``decode_json``, failing the job on an element that is not a JSON
     object, with the offending text in the message."""
     t = _col(text)
     return F.when(
-        is_json_object(t), decode_record(t)
+        is_json_object(t), decode_json(t)
     ).otherwise(
         F.raise_error(F.concat(F.lit(f"{what} is not a JSON object: "), F.coalesce(t, F.lit("null"))))
     )

@@ -26,6 +26,7 @@ from epirank.operators.joins import anti_join_new
 from epirank.operators.ranking import stable_top_k
 from epirank.plans.reports import lenient_totals, raw_rate_report, record_fields
 from epirank.session import new_work_dir
+from epirank.sinks.objects import write_keyed_json
 from epirank.sources.objects import ObjectStore, stored_names
 from epirank.sources.payloads import fetch_records, latest_records
 from epirank.sources.series import DEFAULT_SERIES_FILE, series_lines
@@ -69,7 +70,7 @@ def ingest_country_records(
     """
     stored = inventory.select("key").unionByName(store.keys(spark, [prefix]).select("key"))
     plan = plan_record_landing(fetches, stored, prefix).checkpoint(eager=True)
-    store.write(plan.select("key", F.col("record").alias("body")), keys_unique=True)
+    write_keyed_json(plan, "cca3", "record", store.root, prefix, keys_unique=True)
     return plan
 
 
@@ -120,10 +121,7 @@ def run_write_keyed_json(spark: SparkSession, tables_dir: str, store_root: str |
     '<code>.json' and return each written file's key and content."""
     store = ObjectStore(store_root or new_work_dir(spark, "store"))
     latest = run_last_per_key(spark, tables_dir)
-    objects = latest.select(
-        F.concat(F.lit(RECORDS_PREFIX), F.col("cca3"), F.lit(".json")).alias("key"), F.col("record").alias("body")
-    )
-    store.write(objects, keys_unique=True)
+    write_keyed_json(latest, "cca3", "record", store.root, RECORDS_PREFIX, keys_unique=True)
     return scan_json_records(spark, store)
 
 

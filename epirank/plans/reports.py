@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from epirank.functions.json import decode_record_strict
+from epirank.functions.json import decode_json_strict
 from epirank.functions.numbers import cast_long, percentage, round_binary, round_half_up, truncate_number
 from epirank.operators.aggregates import group_sum
 from epirank.operators.filters import filter_denominator, filter_positive_total
@@ -140,7 +140,7 @@ def record_fields(records: DataFrame) -> DataFrame:
     """Typed columns of landed records (``key``, ``record`` JSON text): key,
     country, cca3, population, region.  A record that is not a JSON object
     fails the job."""
-    parsed = records.select("key", decode_record_strict("record", "landed record").alias("r"))
+    parsed = records.select("key", decode_json_strict("record", "landed record").alias("r"))
     return parsed.select(
         "key",
         F.col("r.name.common").alias("country"),

@@ -10,7 +10,7 @@ from epirank.operators.filters import filter_denominator, filter_not_null, requi
 from epirank.session import new_work_dir
 from epirank.sources.payloads import (
     classify_fetches,
-    explode_elements,
+    explode_json_array,
     fetch_records,
     latest_records,
     valid_fetches,
@@ -20,7 +20,7 @@ from epirank.sources.tables import Tables
 
 def run_explode_json_array(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Job: one row per element of every valid response, in array order."""
-    return explode_elements(valid_fetches(Tables(spark, tables_dir).payload_fetches)).select(
+    return explode_json_array(valid_fetches(Tables(spark, tables_dir).payload_fetches)).select(
         "fetch_id", "pos", "element"
     )
 
@@ -183,7 +183,7 @@ def infer_record_schema(fetches: DataFrame) -> DataFrame:
 
     ship_package(fetches.sparkSession)
     field_kinds = F.pandas_udf(_field_kinds, _FIELD_KINDS)
-    elements = explode_elements(valid_fetches(fetches)).select("element")
+    elements = explode_json_array(valid_fetches(fetches)).select("element")
     paths = elements.select(F.explode(field_kinds("element")).alias("f")).select("f.path", "f.kinds")
     merged = paths.groupBy("path").agg(
         F.count(F.lit(1)).alias("present"),

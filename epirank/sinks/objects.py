@@ -107,3 +107,14 @@ def write_objects(objects: DataFrame, root: str, overwrite: bool = False, keys_u
         .mode("append")
         .save()
     )
+
+
+def write_keyed_json(records: DataFrame, key_col: str, json_col: str, root: str, prefix: str, keys_unique: bool = False) -> None:
+    """Write each record as ``<prefix><key>.json`` holding its JSON text
+    whole (unknown fields and nulls included), insert-if-absent."""
+    from pyspark.sql import functions as F
+
+    objects = records.select(
+        F.concat(F.lit(prefix), F.col(key_col), F.lit(".json")).alias("key"), F.col(json_col).alias("body")
+    )
+    write_objects(objects, root, keys_unique=keys_unique)

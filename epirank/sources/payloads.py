@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epirank.functions.json import decode_record, decode_record_strict, is_json_array, json_array_elements
+from epirank.functions.json import decode_json, decode_json_strict, is_json_array, json_array_elements
 
 
 def with_elements(fetches: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def latest_valid_fetch(fetches: DataFrame) -> DataFrame:
     return chosen.select("fetch_id", "fetched_at", json_array_elements("body").alias("elements"))
 
 
-def explode_elements(valid: DataFrame) -> DataFrame:
+def explode_json_array(valid: DataFrame) -> DataFrame:
     """One row per array element, in array order.
 
     Columns: fetch_id, fetched_at, pos (0-based int), element (JSON text).
@@ -68,7 +68,7 @@ def flatten_fields(elements: DataFrame, strict: bool = False) -> DataFrame:
     the other columns.  Absent fields are null and no row is dropped.  With
     ``strict`` an element that is not a JSON object fails the job.
     """
-    parse = decode_record_strict("element", "API element") if strict else decode_record("element")
+    parse = decode_json_strict("element", "API element") if strict else decode_json("element")
     return elements.withColumn("_rec", parse).select(
         *[c for c in elements.columns],
         F.col("_rec.name.common").alias("country"),
@@ -81,13 +81,13 @@ def flatten_fields(elements: DataFrame, strict: bool = False) -> DataFrame:
 
 def latest_records(fetches: DataFrame, strict: bool = False) -> DataFrame:
     """Flattened objects of the latest valid fetch, with ``pos`` and ``element``."""
-    return flatten_fields(explode_elements(latest_valid_fetch(fetches)), strict=strict)
+    return flatten_fields(explode_json_array(latest_valid_fetch(fetches)), strict=strict)
 
 
 def fetch_records(fetches: DataFrame) -> DataFrame:
     """Flattened objects of every valid fetch, with ``fetch_id``, ``fetched_at``,
     ``pos`` and ``element``."""
-    return flatten_fields(explode_elements(valid_fetches(fetches)))
+    return flatten_fields(explode_json_array(valid_fetches(fetches)))
 
 
 def classify_fetches(fetches: DataFrame) -> DataFrame:

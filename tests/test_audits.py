@@ -144,3 +144,39 @@ def test_report_disagreement_reasons_are_consistent(spark, sf001):
             assert r.curated_rate != r.raw_rate
         else:
             assert r.reason == "same" and r.curated_rate == r.raw_rate
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_listed_name_estimates_on_tables(spark, data_root, scale):
+    tables_dir = f"{data_root}/{scale}"
+    con = duckdb.connect()
+    exact = dict(con.execute(
+        f"SELECT snapshot_id, COUNT(DISTINCT name) FROM read_parquet('{tables_dir}/dir_listing.parquet') GROUP BY ROLLUP (snapshot_id)"
+    ).fetchall())
+    got = {r.snapshot_id: r.names for r in quality.run_approx_distinct_listed_names(spark, tables_dir).collect()}
+    assert set(got) == set(exact)
+    for snapshot, n in exact.items():
+        if n < 100:
+            assert got[snapshot] == n
+        else:
+            assert abs(got[snapshot] - n) <= 0.05 * n
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_case_total_quantiles_on_tables(spark, data_root, scale):
+    import math
+
+    from epirank.plans.sql_equivalents import GROUP_SUM_SQL
+
+    tables_dir = f"{data_root}/{scale}"
+    con = duckdb.connect()
+    for t in ("series_files", "series_rows", "payload_fetches"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
+    totals = sorted(v for (_, v, _) in con.execute(GROUP_SUM_SQL).fetchall() if v is not None)
+    n = len(totals)
+    rows = quality.run_approx_case_total_quantiles(spark, tables_dir).collect()
+    assert sorted(r.q for r in rows) == [0.5, 0.9, 0.99]
+    for r in rows:
+        target = math.ceil(r.q * n)
+        ranks = [i + 1 for i, v in enumerate(totals) if v == r.value]
+        assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1e-9

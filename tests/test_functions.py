@@ -8,7 +8,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import functions as F
 
-from epirank.functions.json import decode_record_strict, json_array_elements, json_value_key
+from epirank.functions.json import decode_json_strict, json_array_elements, json_value_key
 from epirank.functions.numbers import cast_long, percentage, round_binary, round_half_up, truncate_number
 from epirank.functions.text import basename, build_key
 
@@ -118,7 +118,7 @@ def test_json_array_elements_validity(spark):
 def test_strict_decode_fails_on_non_object(spark):
     df = spark.createDataFrame([("[1]",)], "t string")
     try:
-        df.select(decode_record_strict("t")).collect()
+        df.select(decode_json_strict("t")).collect()
     except Exception as err:
         assert "not a JSON object" in str(err)
     else:
