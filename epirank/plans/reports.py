@@ -201,6 +201,16 @@ def run_curated_rate_report(
     return report
 
 
+def run_write_single_csv(spark: SparkSession, tables_dir: str, file_name: str = DEFAULT_SERIES_FILE, k: int = 20) -> DataFrame:
+    """Job: write the curated report as one CSV file with a header (replacing
+    the folder) and return the file as numbered text lines, header first."""
+    from epirank.sinks.tables import read_text_lines
+
+    work = new_work_dir(spark, "report-csv")
+    run_curated_rate_report(spark, tables_dir, file_name, k, work_dir=work)
+    return read_text_lines(spark, f"{work}/infection_rate_report")
+
+
 def run_rate_report_as_of_day(spark: SparkSession, tables_dir: str, label: str, file_name: str = DEFAULT_SERIES_FILE, k: int = 20) -> DataFrame:
     """Job: the curated report computed from the column under ``label``; a
     label absent from the header fails the job."""

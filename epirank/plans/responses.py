@@ -117,7 +117,7 @@ def run_quarantine_bad_fetches(spark: SparkSession, tables_dir: str, quarantine_
     tables = Tables(spark, tables_dir)
     path = quarantine_path or f"{new_work_dir(spark, 'quarantine')}/rejected_fetches"
     rejected = classify_fetches(tables.payload_fetches).where(F.col("reason").isNotNull())
-    rejected.write.mode("append").parquet(path)
+    rejected.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select("fetch_id", "fetched_at", "http_status", "reason")
 
 

@@ -578,3 +578,25 @@ FROM (
   FROM day_totals WINDOW w AS (PARTITION BY country ORDER BY position)
 )
 """
+
+
+# ------------------------------------------------------------- CSV report
+
+
+def _csv_field(x: str) -> str:
+    return (
+        f"(CASE WHEN {x} IS NULL THEN '' WHEN {x} = '' THEN '\"\"' "
+        f"WHEN regexp_matches({x}, '[,\"\\r\\n]') THEN '\"' || replace({x}, '\"', '\"\"') || '\"' "
+        f"ELSE {x} END)"
+    )
+
+
+WRITE_SINGLE_CSV_SQL = (
+    "SELECT 0 AS line_no, 'country,region,population,total_cases,infection_rate_percentage' AS line UNION ALL "
+    "SELECT CAST(row_number() OVER (ORDER BY " + CURATED_ORDER + ") AS INTEGER), "
+    + _csv_field("country") + " || ',' || " + _csv_field("region") + " || ',' || "
+    "CAST(population AS VARCHAR) || ',' || CAST(total_cases AS VARCHAR) || ',' || "
+    "coalesce(CAST(infection_rate_percentage AS VARCHAR), '') FROM ("
+    + CURATED_RATE_REPORT_SQL
+    + ") report"
+)

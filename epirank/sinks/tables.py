@@ -33,12 +33,30 @@ def write_single_csv(df: DataFrame, path: str) -> None:
 
     Meant for bounded results such as a top-k report: ``coalesce(1)`` keeps
     the single sorted partition's row order and avoids a shuffle.  Fields
-    with commas or quotes are quoted, nulls are empty fields.
+    with commas or quotes are quoted (quotes doubled), nulls are empty fields
+    and empty strings are ``""``.  Spaces around values are kept: the CSV
+    writer would otherwise trim them and change names such as 'X '.
     """
     (
         df.coalesce(1)
         .write.mode("overwrite")
         .option("header", "true")
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
+
+
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The data files of a written folder as numbered text lines: line_no
+    (0 for the first line of the first file), line.  For small outputs such
+    as a one-file report; files are taken in name order."""
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_name").alias("file"), F.monotonically_increasing_id().alias("i"), F.col("value").alias("line")
+    )
+    numbered = lines.withColumn("line_no", (F.row_number().over(Window.orderBy("file", "i")) - 1).cast("int"))
+    return numbered.select("line_no", "line")

@@ -67,6 +67,7 @@ CASES = [
     (notices.run_arrival_refresh_triggers, sql.ARRIVAL_REFRESH_TRIGGERS_SQL),
     (reports.run_region_rate_report, sql.REGION_RATE_REPORT_SQL),
     (reports.run_daily_new_cases, sql.DAILY_NEW_CASES_SQL),
+    (reports.run_write_single_csv, sql.WRITE_SINGLE_CSV_SQL),
 ]
 
 
