@@ -76,11 +76,13 @@ def population_history(fetches: DataFrame) -> DataFrame:
     """Per valid response and code: the population of the code's last object
     and whether it changed since the code's previous response.
 
-    The window is partitioned by code, so each window partition holds one row
-    per response that mentions the code -- bounded by the number of API calls,
-    not by the data volume.
+    Records are hash-partitioned by code once; that partitioning serves both
+    the per-(response, code) aggregate and the per-code window, so there is a
+    single shuffle.  Each window partition holds one row per response that
+    mentions the code -- bounded by the number of API calls, not by the data
+    volume.
     """
-    records = require_key(fetch_records(fetches))
+    records = require_key(fetch_records(fetches)).repartition("cca3")
     last = records.groupBy("fetch_id", "fetched_at", "cca3").agg(
         F.max_by("population", "pos").alias("population")
     )
