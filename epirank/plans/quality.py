@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epirank.functions.numbers import cast_long, truncate_number
+from epirank.functions.numbers import cast_long, parses_as_number, truncate_number
 from epirank.operators.filters import filter_positive_total
 from epirank.plans.dimension import build_dimension_table
 from epirank.plans.reports import (
@@ -129,21 +129,29 @@ def cell_profile(lines: DataFrame, labels: DataFrame) -> DataFrame:
     cells = lines.select(
         "file_name", F.size("labels").alias("n_labels"), F.posexplode("cells").alias("pos", "cell")
     ).where(F.col("pos") < F.col("n_labels"))
+    lenient = cast_long("cell")
+    # A text the lenient parser reads is also a valid float text, and below
+    # 2**53 its float value is in range, so the strict parser can only fail
+    # where the lenient one failed or the value is huge; only there is the
+    # strict parse evaluated.
+    strict_ok = F.when(lenient.isNotNull() & (F.abs(lenient) < F.lit(2**53)), F.lit(True)).otherwise(
+        parses_as_number("cell")
+    )
     parsed = cells.select(
         "file_name",
         "pos",
-        F.trim("cell").alias("trimmed"),
-        cast_long("cell").alias("lenient"),
-        truncate_number("cell").alias("strict"),
+        (F.trim("cell") == "").alias("blank"),
+        lenient.alias("lenient"),
+        strict_ok.alias("strict_ok"),
+        F.col("cell").contains(".").alias("has_dot"),
     )
     profile = parsed.groupBy("file_name", "pos").agg(
         F.count(F.lit(1)).alias("present"),
-        F.count_if(F.col("trimmed") == "").alias("blank"),
-        F.count_if((F.col("trimmed") != "") & F.col("lenient").isNull()).alias("lenient_null"),
-        F.count_if(F.col("strict").isNull()).alias("not_number"),
-        F.count_if(
-            F.col("lenient").isNotNull() & F.col("strict").isNotNull() & F.col("trimmed").rlike("[.eE]")
-        ).alias("fractional"),
+        F.count_if(F.col("blank")).alias("blank"),
+        F.count_if(~F.col("blank") & F.col("lenient").isNull()).alias("lenient_null"),
+        F.count_if(~F.col("strict_ok")).alias("not_number"),
+        # Lenient texts have no exponent, so a '.' is what makes one fractional.
+        F.count_if(F.col("lenient").isNotNull() & F.col("strict_ok") & F.col("has_dot")).alias("fractional"),
         F.count_if(F.col("lenient") < 0).alias("negative"),
     )
     return profile.join(labels, ["file_name", "pos"], "inner").select(
