@@ -110,3 +110,17 @@ def classify_fetches(fetches: DataFrame) -> DataFrame:
         .when(~any_value, F.lit("invalid_json"))
         .otherwise(F.lit("not_array")),
     )
+
+
+def infer_json(elements: DataFrame, column: str, staging_path: str) -> DataFrame:
+    """Parse JSON texts with a schema inferred across all of them.
+
+    The texts are staged as a text table and read back with Spark's JSON
+    reader, whose schema inference is a distributed pass over every text
+    (conflicting types widen, e.g. integer with number to double, anything
+    with a string to string).  Fields absent from a text are null.  Jobs
+    with a known record shape use ``decode_json`` instead and skip the
+    inference pass.
+    """
+    elements.select(F.col(column).alias("value")).write.mode("overwrite").text(staging_path)
+    return elements.sparkSession.read.json(staging_path)
