@@ -48,9 +48,11 @@ def fetch_uris(
     body_col: str = "body",
     concurrency: int | None = None,
     timeout: float = DEFAULT_TIMEOUT_S,
+    attempts: int = DEFAULT_ATTEMPTS,
 ) -> DataFrame:
     """Add ``body`` (bytes) fetched from each row's URI; other columns pass
-    through.  ``concurrency`` repartitions the rows first."""
+    through.  ``concurrency`` repartitions the rows first; connection errors
+    are retried ``attempts`` times, HTTP error statuses never."""
     schema = T.StructType(list(df.schema.fields) + [T.StructField(body_col, T.BinaryType())])
 
     def fetch_batches(batches):
@@ -61,7 +63,7 @@ def fetch_uris(
                 uri = row[uri_col].iloc[0]
                 if uri is None:
                     raise FetchError("a row to fetch has no URI")
-                row[body_col] = [fetch_one(uri, timeout)]
+                row[body_col] = [fetch_one(uri, timeout, attempts)]
                 yield row
 
     from epirank.session import ship_package

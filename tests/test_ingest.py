@@ -238,3 +238,16 @@ def test_latest_listing_run(spark, scratch):
     a = listing_rows(spark, scratch, [("a.csv", "file")], snapshot_id=5, day=3)
     b = listing_rows(spark, scratch, [("b.csv", "file")], snapshot_id=9, day=2)
     assert [r.name for r in entries_of_latest_run(a.unionByName(b)).collect()] == ["a.csv"]
+
+
+def test_fetch_returns_bytes_unchanged_and_aborts_on_failure(spark, scratch):
+    from epirank.sources.http import fetch_uris
+
+    payload = "line one\nÍsla, \"quoted\"\r\n".encode("utf-8")
+    with open(f"{scratch}/ok.csv", "wb") as f:
+        f.write(payload)
+    ok = spark.createDataFrame([(f"file://{scratch}/ok.csv",)], "uri string")
+    assert fetch_uris(ok, attempts=1).first().body == payload
+    missing = spark.createDataFrame([(f"file://{scratch}/ok.csv",), (f"file://{scratch}/missing.csv",)], "uri string")
+    with pytest.raises(Exception, match="could not fetch"):
+        fetch_uris(missing, attempts=1).collect()
