@@ -37,10 +37,3 @@ def strip_suffix(name, suffix: str) -> Column:
     """The name without a trailing suffix (callers check the suffix first)."""
     n = _col(name)
     return F.substring(n, F.lit(1), F.length(n) - F.lit(len(suffix)))
-
-
-def is_unsafe_key(key) -> Column:
-    """Keys that must never be written: absolute paths, URIs and keys with a
-    '..' component."""
-    k = _col(key)
-    return k.startswith("/") | k.contains("..") | k.contains("://") | (k == "") | k.isNull()

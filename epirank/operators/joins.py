@@ -12,7 +12,6 @@ sides on the key and adaptive execution splits skewed partitions.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def equi_join(facts: DataFrame, dim: DataFrame, on, how: str = "inner") -> DataFrame:
@@ -37,9 +36,3 @@ def anti_join_new(offered: DataFrame, existing: DataFrame, on: str = "name") ->
     is always kept).
     """
     return offered.join(existing.select(on), on, "left_anti")
-
-
-def one_row(df: DataFrame) -> DataFrame:
-    """Mark a DataFrame that holds exactly one row by construction (a global
-    aggregate) as safe to broadcast."""
-    return F.broadcast(df)

@@ -67,22 +67,6 @@ def problem_list(country=None):
     )
 
 
-def line_problems(lines: DataFrame) -> DataFrame:
-    """One row per (line, problem): row_id, file_name, problem, cells, labels.
-
-    Problems: 'short' / 'long' (fewer / more cells than day labels),
-    'blank_country', 'bad_latest' (last-label cell missing or null by the
-    lenient conversion), 'not_number' (that cell does not parse strictly).
-    """
-    return lines.select(
-        "row_id",
-        "file_name",
-        F.explode(problem_list()).alias("problem"),
-        F.size("cells").cast("int").alias("cells"),
-        F.size("labels").cast("int").alias("labels"),
-    )
-
-
 def quarantined_lines(series_rows: DataFrame, series_files: DataFrame) -> DataFrame:
     """Whole lines that have at least one problem, with ``problems`` (array)
     and ``labels`` (the header's day-label count)."""

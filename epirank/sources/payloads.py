@@ -18,11 +18,6 @@ from pyspark.sql import functions as F
 from epirank.functions.json import decode_json, decode_json_strict, is_json_array, json_array_elements
 
 
-def with_elements(fetches: DataFrame) -> DataFrame:
-    """Add ``elements`` (array of element JSON texts, null if not a valid array)."""
-    return fetches.withColumn("elements", json_array_elements("body"))
-
-
 def valid_fetches(fetches: DataFrame) -> DataFrame:
     """Calls with status 200 whose body parses as a JSON array.
 

@@ -6,7 +6,6 @@ import json
 import re
 from decimal import ROUND_HALF_UP, Decimal
 
-from pyspark.sql import functions as F
 
 from epirank.functions.json import decode_json_strict, json_array_elements, json_value_key
 from epirank.functions.numbers import cast_long, percentage, round_binary, round_half_up, truncate_number
