@@ -6,6 +6,9 @@ import json
 import re
 from decimal import ROUND_HALF_UP, Decimal
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 
 from epirank.functions.json import decode_json_strict, json_array_elements, json_value_key
 from epirank.functions.numbers import cast_long, percentage, round_binary, round_half_up, truncate_number
@@ -128,3 +131,16 @@ def test_json_value_key_ignores_order_and_spacing(spark):
     df = spark.createDataFrame([('{"b": 1, "a": [1, {"y": 2, "x": null}]}', '{"a":[1,{"x":null,"y":2}],"b":1}')], "l string, r string")
     row = df.select(json_value_key("l").alias("l"), json_value_key("r").alias("r")).first()
     assert row.l == row.r
+
+
+CELL_TEXT = st.text(alphabet=" +-.0123456789eE\tnaxi,_", max_size=9)
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(CELL_TEXT, min_size=50, max_size=200))
+def test_parsers_agree_with_python_rules_on_random_text(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "raw string")
+    rows = df.select("raw", cast_long("raw").alias("lenient"), truncate_number("raw").alias("strict")).collect()
+    for r in rows:
+        assert r.lenient == lenient_reference(r.raw), r.raw
+        assert r.strict == strict_reference(r.raw), r.raw
