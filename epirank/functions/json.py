@@ -32,6 +32,30 @@ def is_json_array(body) -> Column:
     return F.coalesce(shaped & F.json_array_length(b).isNotNull(), F.lit(False))
 
 
+# A bare JSON scalar: a number, true, false or null.
+_JSON_SCALAR = r"^(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|null)$"
+
+
+def is_json_value(text) -> Column:
+    """True when the text is one complete JSON value of any kind.
+
+    Spark's JSON parsers stop after the first value and ignore what
+    follows, so the parse is paired with a shape check: text opening an
+    array, object or string must close it as its last character, and a bare
+    scalar must be exactly a number or literal.
+    """
+    t = F.trim(_col(text))
+    first = F.substring(t, 1, 1)
+    last = F.substring(t, -1, 1)
+    shaped = (
+        F.when(first == "[", last == "]")
+        .when(first == "{", last == "}")
+        .when(first == '"', (last == '"') & (F.length(t) >= 2))
+        .otherwise(t.rlike(_JSON_SCALAR))
+    )
+    return F.coalesce(shaped & F.try_parse_json(_col(text)).isNotNull(), F.lit(False))
+
+
 def json_array_elements(body) -> Column:
     """The elements of a JSON array body, each as JSON text, in order.
 

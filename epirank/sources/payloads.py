@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epirank.functions.json import decode_json, decode_json_strict, is_json_array, json_array_elements
+from epirank.functions.json import decode_json, decode_json_strict, is_json_array, is_json_value, json_array_elements
 
 
 def valid_fetches(fetches: DataFrame) -> DataFrame:
@@ -94,9 +94,7 @@ def classify_fetches(fetches: DataFrame) -> DataFrame:
     """
     body = F.col("body")
     trimmed = F.trim(body)
-    # A complete JSON value of any kind parses as a variant; trailing text
-    # after a value is rejected as well.
-    any_value = F.try_parse_json(body).isNotNull()
+    any_value = is_json_value(body)
     return fetches.withColumn(
         "reason",
         F.when(F.col("http_status") != 200, F.lit("http_error"))

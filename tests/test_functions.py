@@ -144,3 +144,29 @@ def test_parsers_agree_with_python_rules_on_random_text(spark, texts):
     for r in rows:
         assert r.lenient == lenient_reference(r.raw), r.raw
         assert r.strict == strict_reference(r.raw), r.raw
+
+
+def test_response_reasons(spark):
+    import datetime as dt
+
+    from epirank.plans.responses import quarantine_bad_fetches
+
+    # Made-up API responses, some deliberately broken.
+    bodies = [
+        (1, 200, '[{"cca3": "A"}]', None),
+        (2, 200, '[{"cca3": "A"}', "invalid_json"),
+        (3, 200, '{"cca3": "A"}', "not_array"),
+        (4, 200, "   ", "empty_body"),
+        (5, 200, None, "empty_body"),
+        (6, 503, "Service Unavailable", "http_error"),
+        (7, 404, None, "http_error"),
+        (8, 200, "[1, 2] trailing", "invalid_json"),
+        (9, 200, "  [ ]  ", None),
+        (10, 200, '"just text"', "not_array"),
+    ]
+    df = spark.createDataFrame(
+        [(i, dt.datetime(2024, 1, 1), "u", status, body) for i, status, body, _ in bodies],
+        "fetch_id bigint, fetched_at timestamp, source_uri string, http_status int, body string",
+    )
+    got = {r.fetch_id: r.reason for r in quarantine_bad_fetches(df).collect()}
+    assert got == {i: reason for i, _, _, reason in bodies if reason is not None}
