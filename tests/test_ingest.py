@@ -251,3 +251,42 @@ def test_fetch_returns_bytes_unchanged_and_aborts_on_failure(spark, scratch):
     missing = spark.createDataFrame([(f"file://{scratch}/ok.csv",), (f"file://{scratch}/missing.csv",)], "uri string")
     with pytest.raises(Exception, match="could not fetch"):
         fetch_uris(missing, attempts=1).collect()
+
+
+def test_daily_run_rerun_and_failure_keep_tables(spark, sync_setup, scratch):
+    from epirank.plans.daily import daily_batch_run
+    from epirank.sinks.tables import read_text_lines
+
+    listing, inventory, store, root = sync_setup
+    files = spark.createDataFrame(
+        [("timeseries_confirmed_global.csv", ["Province/State", "Country/Region", "Lat", "Long", "1/1/24"])],
+        "file_name string, header array<string>",
+    )
+    rows = spark.createDataFrame(
+        [(1, "timeseries_confirmed_global.csv", "", "Qland", "0", "0", ["12"])],
+        "row_id bigint, file_name string, province string, country string, lat string, lon string, cells array<string>",
+    )
+    fetches = fetches_of(spark, json.dumps([{"cca3": "QQQ", "population": 48, "name": {"common": "Qland"}, "region": "R"}]))
+    dim_path, report_path = f"{scratch}/countries", f"{scratch}/report"
+
+    def run(fetch):
+        return daily_batch_run(spark, listing, fetches, inventory, rows, files, store, dim_path, report_path, fetch)
+
+    first = [tuple(r) for r in run(http_fetcher()).collect()]
+    assert first == [("Qland", "R", 48, 12, 25.0)]
+    keys_after_first = {r.key for r in store.keys(spark, ["landing/"]).collect()}
+    report_text = [tuple(r) for r in read_text_lines(spark, report_path).collect()]
+
+    assert [tuple(r) for r in run(http_fetcher()).collect()] == first
+    assert {r.key for r in store.keys(spark, ["landing/"]).collect()} == keys_after_first
+
+    broken_listing = listing_rows(spark, f"{scratch}/nowhere", [("new.csv", "file")], snapshot_id=2, day=2)
+
+    def broken(plan):
+        return plan.select("key", F.raise_error(F.lit("source unavailable")).cast("string").alias("body"))
+
+    with pytest.raises(Exception, match="source unavailable"):
+        daily_batch_run(spark, listing.unionByName(broken_listing), fetches, inventory, rows, files, store,
+                        dim_path, report_path, broken)
+    assert [tuple(r) for r in read_text_lines(spark, report_path).collect()] == report_text
+    assert spark.read.parquet(dim_path).count() == 1
