@@ -118,7 +118,7 @@ def cell_profile(lines: DataFrame, labels: DataFrame) -> DataFrame:
     # 2**53 its float value is in range, so the strict parser can only fail
     # where the lenient one failed or the value is huge; only there is the
     # strict parse evaluated.
-    strict_ok = F.when(lenient.isNotNull() & (F.abs(lenient) < F.lit(2**53)), F.lit(True)).otherwise(
+    strict_ok = F.when(lenient.between(-(2**53) + 1, 2**53 - 1), F.lit(True)).otherwise(
         parses_as_number("cell")
     )
     parsed = cells.select(

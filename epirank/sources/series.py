@@ -93,7 +93,7 @@ def latest_column(lines: DataFrame) -> DataFrame:
     return lines.select(
         "row_id",
         "country",
-        F.element_at("labels", -1).alias("latest_label"),
+        F.try_element_at("labels", F.lit(-1)).alias("latest_label"),
         cell_at_label().alias("latest"),
     )
 

@@ -180,3 +180,29 @@ def test_case_total_quantiles_on_tables(spark, data_root, scale):
         target = math.ceil(r.q * n)
         ranks = [i + 1 for i, v in enumerate(totals) if v == r.value]
         assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1e-9
+
+
+def test_profile_and_latest_column_on_edge_lines(spark):
+    from epirank.plans.quality import cell_profile, header_labels
+    from epirank.sources.series import all_series_lines, latest_column
+
+    # Made-up lines: extreme values, blanks, a short line and a file with no day columns.
+    files = spark.createDataFrame(
+        [("f.csv", ["P", "C", "Lat", "Long", "d1", "d2"]), ("empty.csv", ["P", "C", "Lat", "Long"])],
+        "file_name string, header array<string>",
+    )
+    rows = spark.createDataFrame(
+        [
+            (1, "f.csv", "", "A", "", "", ["-9223372036854775808", "9223372036854775807"]),
+            (2, "f.csv", "", "B", "", "", [" ", "1.5e3"]),
+            (3, "f.csv", "", "", "", "", ["-2.5"]),
+            (4, "empty.csv", "", "D", "", "", ["7"]),
+        ],
+        "row_id bigint, file_name string, province string, country string, lat string, lon string, cells array<string>",
+    )
+    lines = all_series_lines(rows, files)
+    got = {(r.file_name, r.position): tuple(r)[3:] for r in cell_profile(lines, header_labels(files)).collect()}
+    # present, blank, lenient_null, not_number, fractional, negative
+    assert got == {("f.csv", 1): (3, 1, 0, 1, 1, 2), ("f.csv", 2): (2, 0, 1, 1, 0, 0)}
+    latest = {r.row_id: (r.latest_label, r.latest) for r in latest_column(lines).collect()}
+    assert latest == {1: ("d2", "9223372036854775807"), 2: ("d2", "1.5e3"), 3: ("d2", None), 4: (None, None)}
