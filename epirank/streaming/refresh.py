@@ -29,7 +29,11 @@ REPORT_SCHEMA = "rank int, country string, region string, population bigint, tot
 
 
 def write_ranked_report(report: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with the ordered report as one file with a rank."""
+    """Overwrite ``path`` with the ordered report as one file with a rank.
+
+    ``report`` is a top-k result: one partition already in rank order, so
+    numbering rows in arrival order inside that partition gives the rank.
+    """
     from pyspark.sql import Window
 
     order = Window.orderBy(F.monotonically_increasing_id())
@@ -39,11 +43,9 @@ def write_ranked_report(report: DataFrame, path: str) -> None:
 
 def read_ranked_report(spark: SparkSession, path: str) -> DataFrame:
     """The last written report in rank order, or no rows if none was written."""
-    try:
-        table = spark.read.schema(REPORT_SCHEMA).parquet(path)
-    except Exception:
-        table = spark.createDataFrame([], REPORT_SCHEMA)
-    return table.orderBy("rank").select(*RAW_COLUMNS)
+    from epirank.streaming.ingest import read_or_empty
+
+    return read_or_empty(spark, path, REPORT_SCHEMA).orderBy("rank").select(*RAW_COLUMNS)
 
 
 def refresh_on_arrival(

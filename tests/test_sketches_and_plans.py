@@ -81,3 +81,18 @@ def test_top_k_tie_order_is_defined(spark):
     df = spark.createDataFrame(rows, "country string, region string, population bigint, rate double")
     got = [(r.country, r.region, r.rank) for r in top_k(df, "rate", 4, ("country", "region", "population"), rank_col="rank").collect()]
     assert got == [("d", "R", 1), ("a", "R", 2), ("a", None, 3), ("b", "R", 4)]
+
+
+def test_raw_plan_is_jvm_only_and_top_k(spark, sf001, scratch):
+    from epirank.plans.records import ingest_country_records, scan_json_records
+    from epirank.plans.reports import raw_rate_report
+    from epirank.sources.objects import ObjectStore
+
+    tables = Tables(spark, sf001)
+    store = ObjectStore(f"{scratch}/store")
+    ingest_country_records(spark, tables.payload_fetches, tables.object_inventory, store)
+    report = raw_rate_report(tables.series_rows, tables.series_files, scan_json_records(spark, store))
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject" in plan
+    assert "Python" not in plan and "ArrowEval" not in plan
+    assert "PushedFilters: [IsNotNull(file_name), EqualTo(file_name,timeseries_confirmed_global.csv)]" in plan
