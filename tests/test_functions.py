@@ -22,7 +22,7 @@ CELLS = [
 ]
 
 
-def lenient_reference(text):
+def lenient_rule(text):
     t = text.strip(" ")
     if not re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)", t):
         return None
@@ -32,7 +32,7 @@ def lenient_reference(text):
     return v if -(2**63) <= v < 2**63 else None
 
 
-def strict_reference(text):
+def strict_rule(text):
     t = text.strip(" ")
     if not re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", t):
         return None
@@ -43,16 +43,16 @@ def strict_reference(text):
     return v if -(2**63) <= v < 2**63 else None
 
 
-def test_cast_long_matches_reference(spark):
+def test_cast_long_matches_rule(spark):
     df = spark.createDataFrame([(c,) for c in CELLS], "raw string")
     got = {r.raw: r.v for r in df.select("raw", cast_long("raw").alias("v")).collect()}
-    assert got == {c: lenient_reference(c) for c in CELLS}
+    assert got == {c: lenient_rule(c) for c in CELLS}
 
 
-def test_truncate_number_matches_reference(spark):
+def test_truncate_number_matches_rule(spark):
     df = spark.createDataFrame([(c,) for c in CELLS], "raw string")
     got = {r.raw: r.v for r in df.select("raw", truncate_number("raw").alias("v")).collect()}
-    assert got == {c: strict_reference(c) for c in CELLS}
+    assert got == {c: strict_rule(c) for c in CELLS}
     assert got["1e3"] == 1000 and got["1.5e3"] == 1500 and got["-0.5"] == 0 and got["nan"] is None
 
 
@@ -142,8 +142,8 @@ def test_parsers_agree_with_python_rules_on_random_text(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "raw string")
     rows = df.select("raw", cast_long("raw").alias("lenient"), truncate_number("raw").alias("strict")).collect()
     for r in rows:
-        assert r.lenient == lenient_reference(r.raw), r.raw
-        assert r.strict == strict_reference(r.raw), r.raw
+        assert r.lenient == lenient_rule(r.raw), r.raw
+        assert r.strict == strict_rule(r.raw), r.raw
 
 
 def test_response_reasons(spark):
