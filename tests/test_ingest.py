@@ -290,3 +290,17 @@ def test_daily_run_rerun_and_failure_keep_tables(spark, sync_setup, scratch):
                         dim_path, report_path, broken)
     assert [tuple(r) for r in read_text_lines(spark, report_path).collect()] == report_text
     assert spark.read.parquet(dim_path).count() == 1
+
+
+def test_interrupted_write_is_invisible_and_retry_completes(spark, scratch):
+    from epirank.sources.objects import IN_PROGRESS_MARK
+
+    root = f"{scratch}/store"
+    # A partial body left behind by a task that died mid-write.
+    write_file(f"{root}/landing/series/{IN_PROGRESS_MARK}deadbeef", "partial bo")
+    store = ObjectStore(root)
+    assert store.keys(spark, ["landing/series/"]).count() == 0
+    rows = spark.createDataFrame([("landing/series/a.csv", "full body")], "key string, body string")
+    write_objects(rows, root)
+    assert [(r.key, r.size) for r in store.keys(spark, ["landing/series/"]).collect()] == [("landing/series/a.csv", 9)]
+    assert read_file(f"{root}/landing/series/a.csv") == "full body"
