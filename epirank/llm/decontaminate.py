@@ -148,7 +148,7 @@ def passage_matchers(benchmark: DataFrame, error_rate: float, min_chars: int) ->
 
 
 def find_benchmark_passages(
-    documents: DataFrame, benchmark: DataFrame, error_rate: float = 0.06, min_chars: int = 40
+    documents: DataFrame, benchmark: DataFrame, error_rate: float = 0.08, min_chars: int = 40
 ) -> DataFrame:
     """Documents that hold a benchmark item with at most ``error_rate`` edits a character.
 
@@ -170,7 +170,7 @@ def find_benchmark_passages(
 
 
 def without_benchmark_passages(
-    documents: DataFrame, benchmark: DataFrame, error_rate: float = 0.06, min_chars: int = 40
+    documents: DataFrame, benchmark: DataFrame, error_rate: float = 0.08, min_chars: int = 40
 ) -> DataFrame:
     """The documents, all columns unchanged, that hold no benchmark item."""
     for matches in passage_matchers(benchmark, error_rate, min_chars):
