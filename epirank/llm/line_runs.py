@@ -23,7 +23,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,33 +34,47 @@ from epirank.sources.tables import read_table
 PLACE = ["doc_id", "version", "line"]
 
 
-def needed_runs(words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Start and length of the shortest runs of ``min_words`` from each line and up to each line."""
+def needed_runs(words: np.ndarray, n_lines: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Start and length of the shortest runs of ``min_words`` from each line and up to each line.
+
+    ``words`` are those of each line of several documents, ``n_lines`` the
+    documents' lengths; no run reaches from one into another.
+    """
     until = np.concatenate([[0], np.cumsum(words)])
+    last = np.cumsum(n_lines)
     lines = np.nonzero(words)[0]
+    document = np.searchsorted(last, lines, side="right")
     end = np.searchsorted(until, until[lines] + min_words)
     start = np.searchsorted(until, until[lines + 1] - min_words, side="right") - 1
-    runs = np.concatenate([
-        np.stack([lines, end - lines])[:, end < len(until)],
-        np.stack([start, lines + 1 - start])[:, start >= 0],
-    ], axis=1)
-    return tuple(np.unique(runs, axis=1))
+    onward, back = end <= last[document], start >= (last - n_lines)[document]
+    both = np.unique(np.concatenate([
+        lines[onward] << 32 | (end - lines)[onward], start[back] << 32 | (lines + 1 - start)[back]
+    ]))
+    return both >> 32, both & 0xFFFFFFFF
 
 
-def lines_of(batches: Iterator[pd.DataFrame], min_words: int) -> Iterator[pd.DataFrame]:
+def lines_of(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
     """Every line as a 128-bit hash, with the lengths of the runs it starts."""
     for batch in batches:
-        for doc_id, version, text in zip(batch["doc_id"], batch["version"], batch["text"]):
+        n_lines, words, digests = [], [], []
+        for text in batch["text"].to_pylist():
             lines = [line.split() for line in text.split("\n")]
-            hashes = np.frombuffer(
-                b"".join([xxhash.xxh3_128_digest(" ".join(line)) for line in lines]), dtype=np.int64
-            ).reshape(-1, 2)
-            start, length = needed_runs(np.array([len(line) for line in lines]), min_words)
-            cuts = np.searchsorted(start, np.arange(1, len(lines)))
-            yield pd.DataFrame({
-                "doc_id": doc_id, "version": version, "line": np.arange(len(lines)),
-                "a": hashes[:, 0], "b": hashes[:, 1], "runs": np.split(length, cuts),
-            })
+            n_lines.append(len(lines))
+            words.extend(map(len, lines))
+            digests.extend([xxhash.xxh3_128_digest(" ".join(line)) for line in lines])
+        if not digests:
+            continue
+        n_lines = np.array(n_lines)
+        start, length = needed_runs(np.array(words), n_lines, min_words)
+        hashes = np.frombuffer(b"".join(digests), dtype=np.int64).reshape(-1, 2)
+        of = np.repeat(np.arange(len(n_lines)), n_lines)
+        offsets = np.searchsorted(start, np.arange(len(of) + 1)).astype(np.int32)
+        yield pa.RecordBatch.from_arrays([
+            batch["doc_id"].take(pa.array(of)), batch["version"].take(pa.array(of)),
+            pa.array((np.arange(len(of)) - (np.cumsum(n_lines) - n_lines)[of]).astype(np.int32)),
+            pa.array(hashes[:, 0]), pa.array(hashes[:, 1]),
+            pa.ListArray.from_arrays(pa.array(offsets), pa.array(length.astype(np.int32))),
+        ], names=["doc_id", "version", "line", "a", "b", "runs"])
 
 
 def ranked(rows: DataFrame, a: str, b: str) -> DataFrame:
@@ -85,7 +99,7 @@ def repeated_lines(documents: DataFrame, min_words: int) -> DataFrame:
     lines = saved(
         documents.where("doc_id is not null and text is not null")
         .select("doc_id", F.xxhash64("text").alias("version"), "text")
-        .mapInPandas(
+        .mapInArrow(
             lambda batches: lines_of(batches, min_words),
             "doc_id long, version long, line int, a long, b long, runs array<int>",
         ),
