@@ -37,7 +37,11 @@ RANDOM = "random"
 KINDS = (*(kind for kind, *_ in RULES), RANDOM)
 #: Characters from "+" to "z" are told apart; any other counts as the next one.
 FIRST, N_CHARS = ord("+"), ord("z") - ord("+") + 2
+#: For how many observations the overall frequency of a character counts.
+LEAN = 10.0
 CANDIDATE = r"([A-Za-z0-9+/_=-]{20,}+)"
+#: Identifiers to learn from are shorter than candidates, so that no secret teaches what is ordinary.
+IDENTIFIER = r"(?<![A-Za-z0-9+/_=-])([A-Za-z0-9+/_=-]{2,19}+)(?![A-Za-z0-9+/_=-])"
 
 
 def matches(text: Column, pattern: str, group: int) -> Column:
@@ -95,7 +99,7 @@ def likelihood_ratios(documents: DataFrame, sample_rows: int) -> list[float]:
         text = F.regexp_replace(text, pattern, " ")
     words = (
         documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0)
-        .select(F.lit(0).alias("random"), F.explode(F.regexp_extract_all(text, F.lit(r"([A-Za-z0-9+/_=-]{2,}+)"))).alias("value"))
+        .select(F.lit(0).alias("random"), F.explode(F.regexp_extract_all(text, F.lit(IDENTIFIER))).alias("value"))
     )
     digest = F.sha2(F.col("id").cast("string"), 512)
     strings = (
@@ -108,12 +112,16 @@ def likelihood_ratios(documents: DataFrame, sample_rows: int) -> list[float]:
     )
     models = []
     for random in (0, 1):
-        seen = [1.0] * (N_CHARS * N_CHARS)  # one of each, so that no pair is impossible
+        seen = [0.0] * (N_CHARS * N_CHARS)
         for row in counts:
             if row.random == random:
-                seen[row.pair] += row["count"]
+                seen[row.pair] = row["count"]
         after = [sum(seen[a * N_CHARS : (a + 1) * N_CHARS]) for a in range(N_CHARS)]
-        models.append([math.log(n / after[pair // N_CHARS]) for pair, n in enumerate(seen)])
+        overall = [(sum(seen[b::N_CHARS]) + 1) / (sum(seen) + N_CHARS) for b in range(N_CHARS)]
+        # Little-known pairs lean on how common their second character is.
+        models.append([
+            math.log((n + LEAN * overall[pair % N_CHARS]) / (after[pair // N_CHARS] + LEAN)) for pair, n in enumerate(seen)
+        ])
     return [random - ordinary for ordinary, random in zip(*models)]
 
 
