@@ -134,4 +134,4 @@ def run_mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "size", "source_size", "target",
         F.expr("aggregate(uses, 0L, (n, use) -> n + use.words)").alias("taken"),
         F.expr("get(uses, 0).position").alias("first_position"),
-    ).orderBy(F.col("first_position").asc_nulls_last())
+    ).orderBy(F.col("first_position").asc_nulls_last(), "doc_id")
