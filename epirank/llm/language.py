@@ -98,7 +98,8 @@ def document_frequencies(labelled: DataFrame) -> np.ndarray:
 def training_rows(labelled: DataFrame, rows_per_language: int) -> list[tuple[str, np.ndarray, np.ndarray]]:
     """About ``rows_per_language`` documents of each language: label, n-grams, counts."""
     sizes = labelled.groupBy("lang").count().withColumn("share", F.lit(rows_per_language) / F.col("count"))
-    chosen = labelled.join(sizes.select("lang", "share"), "lang").where(
+    # One row for each language, as many as the model has columns: small enough to broadcast.
+    chosen = labelled.join(F.broadcast(sizes.select("lang", "share")), "lang").where(
         F.pmod(F.xxhash64("doc_id", F.lit("training")), F.lit(1_000_000)) < F.col("share") * 1_000_000
     )
 
