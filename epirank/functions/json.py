@@ -14,6 +14,9 @@ RECORD_SCHEMA = (
 
 _ELEMENTS = "array<string>"
 
+#: What JSON allows around its values.
+_SPACE = " \t\r\n"
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -22,14 +25,14 @@ def _col(c) -> Column:
 def is_json_array(body) -> Column:
     """True when the body is one complete JSON array.
 
-    ``json_array_length`` walks the whole array with a streaming parser
-    without building the element strings, so it is the cheap test; a body
-    with text after the closing bracket is rejected by the shape check.
+    ``json_array_length`` walks the whole text with a streaming parser without
+    building the element strings, so it is the cheap test.  As it stops after
+    the first value, the body is put before a 0 in an array of its own: only
+    one complete value leaves two elements there.
     """
     b = _col(body)
-    trimmed = F.trim(b)
-    shaped = trimmed.startswith("[") & trimmed.endswith("]")
-    return F.coalesce(shaped & F.json_array_length(b).isNotNull(), F.lit(False))
+    alone = F.json_array_length(F.concat(F.lit("["), b, F.lit(",0]"))) == 2
+    return F.coalesce(F.ltrim(b, F.lit(_SPACE)).startswith("[") & alone, F.lit(False))
 
 
 # A bare JSON scalar: a number, true, false or null.
@@ -44,7 +47,7 @@ def is_json_value(text) -> Column:
     array, object or string must close it as its last character, and a bare
     scalar must be exactly a number or literal.
     """
-    t = F.trim(_col(text))
+    t = F.trim(_col(text), F.lit(_SPACE))
     first = F.substring(t, 1, 1)
     last = F.substring(t, -1, 1)
     shaped = (
@@ -60,18 +63,25 @@ def json_array_elements(body) -> Column:
     """The elements of a JSON array body, each as JSON text, in order.
 
     Objects keep all their fields, explicit nulls and unknown fields
-    included.  Null when the body is not one complete JSON array: truncated
-    text, a bare object or scalar, or trailing text after the array.
+    included; strings keep their quotes.  Null when the body is not one
+    complete JSON array: truncated text, a bare object or scalar, or another
+    value after the array.
     """
     b = _col(body)
-    trimmed = F.trim(b)
-    shaped = trimmed.startswith("[") & trimmed.endswith("]")
-    return F.when(shaped, F.from_json(b, _ELEMENTS))
+    # from_json takes strings out of their quotes and makes null a null, so the
+    # elements' types say which texts to write as JSON again.
+    types = F.transform(F.try_parse_json(b).cast("array<variant>"), F.schema_of_variant)
+    quoted = lambda text: F.regexp_replace(F.to_json(F.array(text)), r"^\[|\]$", "")
+    elements = F.zip_with(
+        F.from_json(b, _ELEMENTS), types,
+        lambda text, kind: F.when(kind == "STRING", quoted(text)).otherwise(F.coalesce(text, F.lit("null"))),
+    )
+    return F.when(is_json_array(b), elements)
 
 
 def is_json_object(text) -> Column:
     """True when JSON text (already known to be valid) is an object."""
-    return F.ltrim(_col(text)).startswith("{")
+    return F.ltrim(_col(text), F.lit(_SPACE)).startswith("{")
 
 
 def decode_json(text) -> Column:

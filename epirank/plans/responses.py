@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from epirank.functions.json import is_json_object
 from epirank.operators.filters import filter_denominator, filter_not_null, require_key
 from epirank.session import new_work_dir
 from epirank.sources.payloads import (
@@ -185,7 +186,7 @@ def infer_record_schema(fetches: DataFrame) -> DataFrame:
 
     ship_package(fetches.sparkSession)
     field_kinds = F.pandas_udf(_field_kinds, _FIELD_KINDS)
-    elements = explode_json_array(valid_fetches(fetches)).select("element")
+    elements = explode_json_array(valid_fetches(fetches)).select("element").where(is_json_object("element"))
     paths = elements.select(F.explode(field_kinds("element")).alias("f")).select("f.path", "f.kinds")
     merged = paths.groupBy("path").agg(
         F.count(F.lit(1)).alias("present"),

@@ -15,7 +15,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epirank.functions.json import decode_json, decode_json_strict, is_json_array, is_json_value, json_array_elements
+from epirank.functions.json import (
+    decode_json,
+    decode_json_strict,
+    is_json_array,
+    is_json_object,
+    is_json_value,
+    json_array_elements,
+)
 
 
 def valid_fetches(fetches: DataFrame) -> DataFrame:
@@ -60,9 +67,11 @@ def flatten_fields(elements: DataFrame, strict: bool = False) -> DataFrame:
     """Pull the nested record fields out under flat names.
 
     Adds country (name.common), cca3, population, region, subregion; keeps
-    the other columns.  Absent fields are null and no row is dropped.  With
-    ``strict`` an element that is not a JSON object fails the job.
+    the other columns.  Absent fields are null.  An element that is not a JSON
+    object has no row; with ``strict`` it fails the job.
     """
+    if not strict:
+        elements = elements.where(is_json_object("element"))
     parse = decode_json_strict("element", "API element") if strict else decode_json("element")
     return elements.withColumn("_rec", parse).select(
         *[c for c in elements.columns],
@@ -93,12 +102,12 @@ def classify_fetches(fetches: DataFrame) -> DataFrame:
     is not one complete JSON value, else 'not_array'; null for a valid fetch.
     """
     body = F.col("body")
-    trimmed = F.trim(body)
+    blank = ~body.rlike(r"[^ \t\r\n]")
     any_value = is_json_value(body)
     return fetches.withColumn(
         "reason",
         F.when(F.col("http_status") != 200, F.lit("http_error"))
-        .when(body.isNull() | (trimmed == ""), F.lit("empty_body"))
+        .when(body.isNull() | blank, F.lit("empty_body"))
         .when(is_json_array(body), F.lit(None).cast("string"))
         .when(~any_value, F.lit("invalid_json"))
         .otherwise(F.lit("not_array")),
