@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 # A plain decimal: optional sign, digits with an optional fraction, or a bare
 # fraction such as ".5".
-LENIENT_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+LENIENT_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 # The same with an optional exponent, as a float parser accepts it.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c) -> Column:
@@ -40,21 +40,19 @@ def cast_long(cell) -> Column:
 
 
 def truncate_number(cell) -> Column:
-    """Strict float-style conversion: any decimal number, exponents allowed,
-    truncated toward zero ('1.5e3' -> 1500, '-0.5' -> 0).  Text that is not a
-    number, including 'nan' and 'inf', gives null; see ``parses_as_number``.
+    """Strict conversion: any decimal number, exponents allowed, truncated
+    toward zero ('1.5e3' -> 1500, '-0.5' -> 0) without going through a float.
+    Text that is not a number, including 'nan' and 'inf', gives null, and so
+    does a number beyond 64 bits; see ``parses_as_number``.
     """
     text = F.trim(_col(cell))
-    number = text.try_cast("double")
-    # Doubles from 2**63 up would saturate to the largest long; they are out
-    # of range instead.
-    in_range = (number >= F.lit(-(2.0**63))) & (number < F.lit(2.0**63))
-    return F.when(text.rlike(DECIMAL_NUMBER) & in_range, number.try_cast("bigint")).cast("bigint")
+    with_exponent = F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("decimal(38,18)").try_cast("bigint"))
+    return F.coalesce(cast_long(text), with_exponent)
 
 
 def parses_as_number(cell) -> Column:
-    """True when ``truncate_number`` gives a value for the cell."""
-    return F.coalesce(truncate_number(cell).isNotNull(), F.lit(False))
+    """True when the cell is a decimal number of any size."""
+    return F.coalesce(F.trim(_col(cell)).rlike(DECIMAL_NUMBER), F.lit(False))
 
 
 def percentage(numerator, denominator) -> Column:

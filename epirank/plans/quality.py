@@ -43,7 +43,7 @@ def run_truncate_number(spark: SparkSession, tables_dir: str) -> DataFrame:
     whether it parses."""
     cells = distinct_cells(Tables(spark, tables_dir).series_rows)
     value = truncate_number("raw")
-    return cells.select("raw", value.alias("value"), value.isNotNull().alias("parses"))
+    return cells.select("raw", value.alias("value"), parses_as_number("raw").alias("parses"))
 
 
 # ------------------------------------------------------------ line checks
@@ -62,7 +62,7 @@ def problem_list(country=None):
             F.when(n_cells > n_labels, F.lit("long")),
             F.when(country.isNull(), F.lit("blank_country")),
             F.when(cast_long(latest).isNull(), F.lit("bad_latest")),
-            F.when(truncate_number(latest).isNull(), F.lit("not_number")),
+            F.when(~parses_as_number(latest), F.lit("not_number")),
         )
     )
 
@@ -90,8 +90,9 @@ def run_validate_series_rows(spark: SparkSession, tables_dir: str, out_dir: str
     tables = Tables(spark, tables_dir)
     out = out_dir or new_work_dir(spark, "series-validation")
     path = f"{out}/quarantined_lines"
-    quarantined_lines(tables.series_rows, tables.series_files).write.mode("overwrite").partitionBy("file_name").parquet(path)
-    written = spark.read.parquet(path)
+    lines = quarantined_lines(tables.series_rows, tables.series_files)
+    lines.write.mode("overwrite").partitionBy("file_name").parquet(path)
+    written = spark.read.schema(lines.schema).parquet(path)
     return written.select(
         "row_id",
         "file_name",
@@ -114,19 +115,12 @@ def cell_profile(lines: DataFrame, labels: DataFrame) -> DataFrame:
         "file_name", F.size("labels").alias("n_labels"), F.posexplode("cells").alias("pos", "cell")
     ).where(F.col("pos") < F.col("n_labels"))
     lenient = cast_long("cell")
-    # A text the lenient parser reads is also a valid float text, and below
-    # 2**53 its float value is in range, so the strict parser can only fail
-    # where the lenient one failed or the value is huge; only there is the
-    # strict parse evaluated.
-    strict_ok = F.when(lenient.between(-(2**53) + 1, 2**53 - 1), F.lit(True)).otherwise(
-        parses_as_number("cell")
-    )
     parsed = cells.select(
         "file_name",
         "pos",
         (F.trim("cell") == "").alias("blank"),
         lenient.alias("lenient"),
-        strict_ok.alias("strict_ok"),
+        parses_as_number("cell").alias("strict_ok"),
         F.col("cell").contains(".").alias("has_dot"),
     )
     profile = parsed.groupBy("file_name", "pos").agg(

@@ -203,6 +203,6 @@ def test_profile_and_latest_column_on_edge_lines(spark):
     lines = all_series_lines(rows, files)
     got = {(r.file_name, r.position): tuple(r)[3:] for r in cell_profile(lines, header_labels(files)).collect()}
     # present, blank, lenient_null, not_number, fractional, negative
-    assert got == {("f.csv", 1): (3, 1, 0, 1, 1, 2), ("f.csv", 2): (2, 0, 1, 1, 0, 0)}
+    assert got == {("f.csv", 1): (3, 1, 0, 1, 1, 2), ("f.csv", 2): (2, 0, 1, 0, 0, 0)}
     latest = {r.row_id: (r.latest_label, r.latest) for r in latest_column(lines).collect()}
     assert latest == {1: ("d2", "9223372036854775807"), 2: ("d2", "1.5e3"), 3: ("d2", None), 4: (None, None)}

@@ -10,8 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 
-from epirank.functions.json import decode_json_strict, json_array_elements, json_value_key
-from epirank.functions.numbers import cast_long, percentage, round_binary, round_half_up, truncate_number
+from epirank.functions.json import decode_json_strict, is_json_array, json_array_elements, json_value_key
+from epirank.functions.numbers import cast_long, parses_as_number, percentage, round_binary, round_half_up, truncate_number
 from epirank.functions.text import basename, build_key
 
 # Made-up cell texts covering every branch of both conversions.
@@ -36,10 +36,7 @@ def strict_rule(text):
     t = text.strip(" ")
     if not re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", t):
         return None
-    f = float(t)
-    if f != f or f in (float("inf"), float("-inf")):
-        return None
-    v = int(f)
+    v = int(Decimal(t))
     return v if -(2**63) <= v < 2**63 else None
 
 
@@ -114,7 +111,23 @@ def test_json_array_elements_validity(spark):
     assert got[6] == []
     first = got[0]
     assert json.loads(first[0]) == {"a": None, "b": [1, 2]}
-    assert first[1:] == ["3", "x", None]
+    assert first[1:] == ["3", '"x"', "null"]
+
+
+def test_json_arrays_end_where_the_body_does(spark):
+    bodies = {"[1]\n": ["1"], "\r\n\t[1]": ["1"], "[1] [2]": None, "[1],[2]": None, "[1]]": None, '["{}"]': ['"{}"']}
+    df = spark.createDataFrame([(b,) for b in bodies], "body string")
+    got = df.select("body", json_array_elements("body").alias("e"), is_json_array("body").alias("ok")).collect()
+    assert {r.body: r.e for r in got} == bodies
+    assert all(r.ok == (r.e is not None) for r in got)
+
+
+def test_numbers_keep_every_digit(spark):
+    cells = {"9007199254740993": 9007199254740993, "9223372036854775807": 2**63 - 1, "1.5e3": 1500, "1e30": None, "5\n": None}
+    df = spark.createDataFrame([(c,) for c in cells], "raw string")
+    got = df.select("raw", truncate_number("raw").alias("v"), parses_as_number("raw").alias("ok"), cast_long("raw").alias("c")).collect()
+    assert {r.raw: r.v for r in got} == cells
+    assert {r.raw for r in got if not r.ok} == {"5\n"} and all(r.c is None for r in got if r.raw == "5\n")
 
 
 def test_strict_decode_fails_on_non_object(spark):
