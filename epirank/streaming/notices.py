@@ -2,10 +2,10 @@
 
 Notices are read with Structured Streaming's file source.  A queue
 redelivers a message as an exact copy of the whole row (same ``msg_id``),
-possibly hours later, so de-duplication keys on ``msg_id`` with state kept
-for a bounded time: a watermark on ``received_at`` (rows arrive in receipt
-order) and ``dropDuplicatesWithinWatermark``, which drops copies seen within
-the delay and lets the state expire afterwards instead of growing forever.
+possibly hours later, so de-duplication keys on ``msg_id``.  There is no
+watermark: it would drop a first notice that arrives late.  The state is one id
+for each message; for long-lived streams keep it in RocksDB
+(``spark.sql.streaming.stateStore.providerClass``).
 """
 
 from __future__ import annotations
@@ -18,8 +18,6 @@ from epirank.session import new_work_dir
 from epirank.sources.tables import Tables
 
 RECORDS_PREFIX = "landing/records/"
-# Copies of one message arrive well within this delay.
-DEFAULT_REDELIVERY_WINDOW = "2 days"
 
 NOTICE_COLUMNS = ("msg_id", "event_time", "received_at", "event_name", "object_key", "object_size", "etag")
 
@@ -53,10 +51,9 @@ def read_notice_stream(spark: SparkSession, path: str, schema, max_files_per_tri
     return stream_parquet(spark, path, schema, max_files_per_trigger)
 
 
-def dedup_notices(notices: DataFrame, window: str = DEFAULT_REDELIVERY_WINDOW) -> DataFrame:
-    """One row per ``msg_id``; state for an id expires once the watermark on
-    ``received_at`` passes it by ``window``."""
-    return notices.withWatermark("received_at", window).dropDuplicatesWithinWatermark(["msg_id"])
+def dedup_notices(notices: DataFrame) -> DataFrame:
+    """One row per ``msg_id``, however late its first notice arrives."""
+    return notices.dropDuplicates(["msg_id"])
 
 
 def is_record_arrival(prefix: str = RECORDS_PREFIX, suffix: str = ".json"):
