@@ -58,7 +58,7 @@ def daily_batch_run(
     scheduled_ingest(spark, listing, fetches, inventory, store, fetch)
     dimension_rows = curate_country_dimension(fetches).checkpoint(eager=True)
     write_partitioned_parquet(dimension_rows, dimension_path, "region")
-    dimension = read_partitioned_parquet(spark, dimension_path, ["country", "country_code", "population", "region"])
+    dimension = read_partitioned_parquet(spark, dimension_path, dimension_rows.schema, ["country", "country_code", "population", "region"])
     report = curated_rate_report(series_rows, series_files, dimension, file_name, k).checkpoint(eager=True)
     write_single_csv(report, report_path)
     return report

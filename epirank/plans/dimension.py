@@ -31,8 +31,9 @@ def curate_country_dimension(fetches: DataFrame) -> DataFrame:
 def build_dimension_table(spark: SparkSession, fetches: DataFrame, path: str) -> DataFrame:
     """Write the dimension to ``path`` (overwriting it) and return it as read
     back, with '' regions read as null."""
-    write_partitioned_parquet(curate_country_dimension(fetches), path, "region")
-    return read_partitioned_parquet(spark, path, list(DIMENSION_COLUMNS))
+    rows = curate_country_dimension(fetches)
+    write_partitioned_parquet(rows, path, "region")
+    return read_partitioned_parquet(spark, path, rows.schema, DIMENSION_COLUMNS)
 
 
 def run_curate_country_dimension(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:

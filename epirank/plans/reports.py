@@ -164,6 +164,9 @@ def raw_rate_report(
     """
     lines = series_lines(series_rows, series_files, file_name)
     totals = strict_totals(lines, file_name).select("country", "total_cases")
+    # The join below drops lines and totals that match no record, and their bad
+    # cells with them; one pass over all lines fails on any.
+    totals.agg(F.sum(F.col("total_cases").cast("decimal(38,0)"))).collect()
     fields = record_fields(records)
     named = fields.withColumn(
         "country",

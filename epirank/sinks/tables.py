@@ -21,10 +21,14 @@ def write_partitioned_parquet(df: DataFrame, path: str, by: str) -> None:
     )
 
 
-def read_partitioned_parquet(spark: SparkSession, path: str, columns=None) -> DataFrame:
+def read_partitioned_parquet(spark: SparkSession, path: str, schema, columns=None) -> DataFrame:
     """Read a partitioned table, recovering the partition column; only the
-    requested columns are scanned."""
-    df = spark.read.parquet(path)
+    requested columns are scanned.
+
+    The schema is given, not inferred: folder names such as ``region=007``
+    stay text, and a table without rows is read as such.
+    """
+    df = spark.read.schema(schema).parquet(path)
     return df.select(*columns) if columns else df
 
 

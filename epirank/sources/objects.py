@@ -21,6 +21,7 @@ import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -176,13 +177,18 @@ class ObjectStore:
         key, body.  Hidden names (leading '.' or '_') are skipped, as Spark's
         file sources do."""
         folder = self.path_of(prefix.rstrip("/"))
-        texts = (
+        reader = (
             spark.read.option("wholetext", "true")
             .option("recursiveFileLookup", "true")
             .option("pathGlobFilter", glob)
-            .text(folder)
-            .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"))
         )
+        try:
+            files = reader.text(folder)
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return spark.createDataFrame([], "key string, body string")  # nothing was stored yet
+        texts = files.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"))
         # File paths come back as percent-encoded URIs; the key is what
         # follows the root's path in the decoded URI.
         root_path = local_path(self.root) or self.root.split("://", 1)[1].split("/", 1)[-1]
