@@ -75,14 +75,12 @@ def paths(messages: DataFrame, per_tree: int) -> DataFrame:
             "tree_id", F.col("message_id").alias("up"),
             F.col("up").alias("next"), F.col("score").alias("more"), F.col("depth").alias("further"),
         )
-        step = saved(
-            step.join(above, ["tree_id", "up"], "left").select(
-                "tree_id", "message_id", F.col("next").alias("up"),
-                (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"),
-                (F.col("depth") + F.coalesce("further", F.lit(0))).alias("depth"),
-            ),
-            "replies",
+        # Messages whose sums reach the root are done; only the others jump on.
+        jumped = step.where("up is not null").join(above, ["tree_id", "up"]).select(
+            "tree_id", "message_id", F.col("next").alias("up"),
+            (F.col("score") + F.col("more")).alias("score"), (F.col("depth") + F.col("further")).alias("depth"),
         )
+        step = saved(step.where("up is null").union(jumped), "replies")
         steps.append(step)
     summed = step.where("up is null")
     best = Window.partitionBy("tree_id").orderBy(F.col("score").desc(), F.col("depth").desc(), "message_id")
