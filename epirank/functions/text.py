@@ -37,3 +37,13 @@ def strip_suffix(name, suffix: str) -> Column:
     """The name without a trailing suffix (callers check the suffix first)."""
     n = _col(name)
     return F.substring(n, F.lit(1), F.length(n) - F.lit(len(suffix)))
+
+
+def strip_space(c) -> Column:
+    """Text without white space of any kind at both ends."""
+    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+\z", "")
+
+
+def fold_case(c) -> Column:
+    """Text with its case removed in full: 'ß' and 'SS' become equal."""
+    return F.lower(F.upper(_col(c)))

@@ -10,18 +10,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epirank.functions.numbers import cast_long, parses_as_number, truncate_number
+from epirank.functions.numbers import (
+    cast_long,
+    parses_as_number,
+    percentage,
+    round_binary,
+    round_half_up,
+    truncate_number,
+)
+from epirank.functions.text import fold_case
 from epirank.operators.filters import filter_positive_total
 from epirank.plans.dimension import build_dimension_table
-from epirank.plans.reports import (
-    CURATED_COLUMNS,
-    RAW_COLUMNS,
-    curated_rate_report,
-    lenient_totals,
-    raw_rate_report,
-)
+from epirank.plans.reports import lenient_totals, record_fields
 from epirank.session import new_work_dir
-from epirank.sources.series import DEFAULT_SERIES_FILE, all_series_lines, cell_at_label, series_headers, series_lines
+from epirank.sources.series import (
+    DEFAULT_SERIES_FILE,
+    all_series_lines,
+    cell_at_label,
+    day_cells,
+    series_headers,
+    series_lines,
+)
 from epirank.sources.tables import Tables
 
 # ------------------------------------------------------------ cell parsing
@@ -107,13 +116,11 @@ def cell_profile(lines: DataFrame, labels: DataFrame) -> DataFrame:
     leniently, not numbers strictly, fractional or negative.
 
     Cells are exploded with their position only (the header's labels are
-    attached after aggregating, per file and position), each cell is parsed
-    once in a projection, and the counts are partial/final aggregates keyed
+    attached after aggregating, per file and position; a label without cells
+    counts 0), each cell is parsed once in a projection, and the counts are partial/final aggregates keyed
     by (file, position).  ``labels`` maps (file_name, pos) to the label.
     """
-    cells = lines.select(
-        "file_name", F.size("labels").alias("n_labels"), F.posexplode("cells").alias("pos", "cell")
-    ).where(F.col("pos") < F.col("n_labels"))
+    cells = day_cells(lines, "file_name")
     lenient = cast_long("cell")
     parsed = cells.select(
         "file_name",
@@ -132,9 +139,10 @@ def cell_profile(lines: DataFrame, labels: DataFrame) -> DataFrame:
         F.count_if(F.col("lenient").isNotNull() & F.col("strict_ok") & F.col("has_dot")).alias("fractional"),
         F.count_if(F.col("lenient") < 0).alias("negative"),
     )
-    return profile.join(labels, ["file_name", "pos"], "inner").select(
+    counts = [c for c in profile.columns if c not in ("file_name", "pos")]
+    return labels.join(profile, ["file_name", "pos"], "left").select(
         "file_name", "label", (F.col("pos") + 1).cast("int").alias("position"),
-        "present", "blank", "lenient_null", "not_number", "fractional", "negative",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts],
     )
 
 
@@ -160,7 +168,7 @@ def run_series_cell_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _fold(c):
-    return F.lower(F.trim(c))
+    return fold_case(F.trim(c))
 
 
 def unmatched_countries(positive: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -193,47 +201,69 @@ def report_disagreement(
     dimension: DataFrame,
     records: DataFrame,
     file_name: str = DEFAULT_SERIES_FILE,
-    k: int = 20,
 ) -> DataFrame:
-    """Per country in either report, the two reports' values side by side and
-    the first reason they differ.
-
-    Reasons, in order: 'only_curated' / 'only_raw' (the country reaches one
-    report's top k only), 'population' (dimension vs landed record),
-    'total' (lenient vs strict cell conversion), 'rounding' (half-up on the
-    decimal text vs half-even on the binary value), else 'same'.
+    """Both reports' values side by side for every country with series lines
+    that the dimension or a landed record knows, and the first reason why
+    they differ.  Nothing here fails on the values that make the raw report
+    fail: those are among the reasons.
+
+    Reasons, in order: 'bad_cell' (a last cell is no number, so the raw report
+    fails), 'not_landed' / 'not_in_dimension' (only one side has the country
+    under this code), 'no_cases' (only the raw report keeps totals of 0 or
+    less), 'no_population' (only the curated report keeps a population of 0),
+    'population', 'total', 'rounding', else 'same'.
     """
-    curated = curated_rate_report(series_rows, series_files, dimension, file_name, k).select(
-        *[F.col(c).alias(f"curated_{c}") if c != "country" else F.col(c) for c in CURATED_COLUMNS]
+    cell = cell_at_label()
+    strict = truncate_number(cell)
+    totals = series_lines(series_rows, series_files, file_name).groupBy("country").agg(
+        F.sum(cast_long(cell)).alias("curated_total_cases"),
+        F.sum(strict).alias("raw_total_cases"),
+        F.count_if(strict.isNull()).alias("bad_cells"),
     )
-    raw = raw_rate_report(series_rows, series_files, records, file_name, k).select(
-        *[F.col(c).alias(f"raw_{c}") if c != "country" else F.col(c) for c in RAW_COLUMNS]
+    curated = dimension.select(
+        "country", F.col("country_code").alias("cca3"), F.col("population").alias("curated_population"),
+        F.col("region").alias("curated_region"), F.lit(True).alias("in_dimension"),
     )
-    both = curated.join(raw, "country", "full")
+    landed = record_fields(records).select(
+        "country", "cca3", F.col("population").alias("raw_population"),
+        F.col("region").alias("raw_region"), F.lit(True).alias("is_landed"),
+    )
+    sides = curated.join(landed, ["country", "cca3"], "full").join(totals, "country", "inner")
+    rated = sides.withColumn(
+        "curated_rate", round_half_up(percentage("curated_total_cases", "curated_population"))
+    ).withColumn("raw_rate", round_binary(percentage("raw_total_cases", "raw_population")))
+
+    def differs(what: str):
+        return ~F.col(f"curated_{what}").eqNullSafe(F.col(f"raw_{what}"))
+
     reason = (
-        F.when(F.col("raw_infection_rate_pct").isNull() & F.col("curated_population").isNotNull(), F.lit("only_curated"))
-        .when(F.col("curated_population").isNull(), F.lit("only_raw"))
-        .when(~F.col("curated_population").eqNullSafe(F.col("raw_population")), F.lit("population"))
-        .when(~F.col("curated_total_cases").eqNullSafe(F.col("raw_total_cases")), F.lit("total"))
-        .when(~F.col("curated_infection_rate_percentage").eqNullSafe(F.col("raw_infection_rate_pct")), F.lit("rounding"))
+        F.when(F.col("bad_cells") > 0, F.lit("bad_cell"))
+        .when(F.col("is_landed").isNull(), F.lit("not_landed"))
+        .when(F.col("in_dimension").isNull(), F.lit("not_in_dimension"))
+        .when(F.coalesce("curated_total_cases", F.lit(0)) <= 0, F.lit("no_cases"))
+        .when(F.coalesce("raw_population", F.lit(0)) == 0, F.lit("no_population"))
+        .when(differs("population"), F.lit("population"))
+        .when(differs("total_cases"), F.lit("total"))
+        .when(differs("rate"), F.lit("rounding"))
         .otherwise(F.lit("same"))
     )
-    return both.select(
+    return rated.select(
         "country",
+        "cca3",
         F.coalesce("curated_region", "raw_region").alias("region"),
         "curated_population",
         "raw_population",
         "curated_total_cases",
         "raw_total_cases",
-        F.col("curated_infection_rate_percentage").alias("curated_rate"),
-        F.col("raw_infection_rate_pct").alias("raw_rate"),
+        "curated_rate",
+        "raw_rate",
         reason.alias("reason"),
     )
 
 
-def run_report_disagreement(spark: SparkSession, tables_dir: str, file_name: str = DEFAULT_SERIES_FILE, k: int = 20) -> DataFrame:
-    """Job: build both reports from the same inputs and explain, per country,
-    why they differ."""
+def run_report_disagreement(spark: SparkSession, tables_dir: str, file_name: str = DEFAULT_SERIES_FILE) -> DataFrame:
+    """Job: rebuild the dimension, land the records and explain, per country,
+    why the two reports differ."""
     from epirank.plans.records import ingest_country_records, scan_json_records
     from epirank.sources.objects import ObjectStore
 
@@ -243,7 +273,7 @@ def run_report_disagreement(spark: SparkSession, tables_dir: str, file_name: str
     store = ObjectStore(f"{work}/store")
     ingest_country_records(spark, tables.payload_fetches, tables.object_inventory, store)
     records = scan_json_records(spark, store)
-    return report_disagreement(tables.series_rows, tables.series_files, dimension, records, file_name, k)
+    return report_disagreement(tables.series_rows, tables.series_files, dimension, records, file_name)
 
 
 # ------------------------------------------------------------ sketches

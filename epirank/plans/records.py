@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epirank.functions.json import json_value_key
+from epirank.functions.text import basename
 from epirank.operators.aggregates import last_per_key
 from epirank.operators.filters import require_key
 from epirank.operators.joins import anti_join_new
@@ -37,11 +38,12 @@ RECORDS_PREFIX = "landing/records/"
 
 
 def plan_record_landing(fetches: DataFrame, stored_keys: DataFrame, prefix: str = RECORDS_PREFIX) -> DataFrame:
-    """Codes to land: cca3, key, fetch_id (landing run), record (JSON text)."""
+    """Codes to land: cca3, key, fetch_id and fetched_at (landing run), record
+    (JSON text)."""
     records = require_key(fetch_records(fetches))
     first = records.groupBy("cca3").agg(
         F.min_by(
-            F.struct("fetch_id", F.col("element").alias("record")),
+            F.struct("fetch_id", "fetched_at", F.col("element").alias("record")),
             F.struct("fetched_at", "fetch_id", (-F.col("pos")).alias("neg_pos")),
         ).alias("first")
     )
@@ -49,6 +51,7 @@ def plan_record_landing(fetches: DataFrame, stored_keys: DataFrame, prefix: str
         "cca3",
         F.concat(F.lit(prefix), F.col("cca3"), F.lit(".json")).alias("key"),
         F.col("first.fetch_id").alias("fetch_id"),
+        F.col("first.fetched_at").alias("fetched_at"),
         F.col("first.record").alias("record"),
     ).withColumn("name", F.concat(F.col("cca3"), F.lit(".json")))
     return anti_join_new(candidates, stored_names(stored_keys, prefix), "name").drop("name")
@@ -69,7 +72,7 @@ def ingest_country_records(
     write cannot change the plan that produced it.
     """
     stored = inventory.select("key").unionByName(store.keys(spark, [prefix]).select("key"))
-    plan = plan_record_landing(fetches, stored, prefix).checkpoint(eager=True)
+    plan = plan_record_landing(fetches, stored, prefix).drop("fetched_at").checkpoint(eager=True)
     write_keyed_json(plan, "cca3", "record", store.root, prefix, keys_unique=True)
     return plan
 
@@ -175,3 +178,44 @@ def run_stale_landed_records(spark: SparkSession, tables_dir: str, store_root: s
     tables = Tables(spark, tables_dir)
     landed = run_ingest_country_records(spark, tables_dir, store_root)
     return stale_landed_records(landed, tables.payload_fetches)
+
+
+def landed_record_coverage(record_listings: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Objects of the newest response without a landed record, for each listing
+    of the records prefix: listing_id, pos, cca3, reason.
+
+    Reasons: 'missing_code' (the object has none), 'stored_before_any_run' (its
+    file is older than the first response with the code), 'not_yet_fetched' (no
+    file, and no response had the code when the listing was made), 'not_stored'
+    (no file, though there was one).  A repeated code counts at its last position.
+
+    The result is defined for each pair of listing and object, so the listings'
+    ids and times (one row per listing) are joined to all objects.
+    """
+    newest = latest_records(fetches).select("pos", "cca3")
+    coded = last_per_key(require_key(newest), "cca3", "pos", [])
+    first = require_key(fetch_records(fetches)).groupBy("cca3").agg(F.min("fetched_at").alias("first_fetch"))
+    without_code = newest.where(F.coalesce("cca3", F.lit("")) == "").select(
+        F.lit(None).cast("string").alias("cca3"), "pos", F.lit(None).cast("timestamp").alias("first_fetch")
+    )
+    objects = coded.join(first, "cca3").select("cca3", "pos", "first_fetch").unionByName(without_code)
+    listings = record_listings.groupBy("listing_id").agg(F.min("listed_at").alias("listed_at"))
+    files = record_listings.groupBy("listing_id", basename("key").alias("name")).agg(
+        F.min("last_modified").alias("stored_at")
+    )
+    pairs = objects.withColumn("name", F.concat("cca3", F.lit(".json"))).crossJoin(listings)
+    reason = (
+        F.when(F.col("cca3").isNull(), F.lit("missing_code"))
+        .when(F.col("stored_at") < F.col("first_fetch"), F.lit("stored_before_any_run"))
+        .when(F.col("stored_at").isNotNull(), F.lit(None))
+        .when(F.col("first_fetch") > F.col("listed_at"), F.lit("not_yet_fetched"))
+        .otherwise(F.lit("not_stored"))
+    )
+    found = pairs.join(files, ["listing_id", "name"], "left").withColumn("reason", reason)
+    return found.where(F.col("reason").isNotNull()).select("listing_id", "pos", "cca3", "reason")
+
+
+def run_landed_record_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Job: records of the newest response that no listing entry holds, and why."""
+    tables = Tables(spark, tables_dir)
+    return landed_record_coverage(tables.record_listings, tables.payload_fetches)

@@ -31,7 +31,7 @@ from epirank.operators.ranking import top_k
 from epirank.plans.dimension import build_dimension_table
 from epirank.session import new_work_dir
 from epirank.sinks.tables import write_single_csv
-from epirank.sources.series import DEFAULT_SERIES_FILE, cell_at_label, file_header, latest_column, series_lines
+from epirank.sources.series import DEFAULT_SERIES_FILE, cell_at_label, day_cells, file_header, latest_column, series_lines
 from epirank.sources.tables import Tables
 
 CURATED_COLUMNS = ("country", "region", "population", "total_cases", "infection_rate_percentage")
@@ -98,6 +98,34 @@ def curated_rate_report(
     return top_k(rows, "infection_rate_percentage", k, CURATED_TIEBREAK).select(*CURATED_COLUMNS)
 
 
+def curated_rate_history(
+    series_rows: DataFrame, series_files: DataFrame, dimension: DataFrame, file_name: str = DEFAULT_SERIES_FILE
+) -> DataFrame:
+    """Every country's curated rate for every day of the series: position (1
+    for the first day label), label and the report's columns.
+
+    Each line's cells are exploded with their positions only, parsed once,
+    summed per (position, country) with map-side combining and joined once to
+    the dimension.  Labels are attached at the end from the file's single
+    header row.
+    """
+    cells = day_cells(series_lines(series_rows, series_files, file_name), "country")
+    totals = cells.select("pos", "country", cast_long("cell").alias("value")).groupBy("pos", "country").agg(
+        F.sum("value").alias("total_cases")
+    )
+    joined = filter_positive_total(totals).join(dimension.select("country", "population", "region"), "country", "inner")
+    labels = file_header(series_files, file_name).select(F.posexplode("labels").alias("pos", "label"))
+    return joined.join(F.broadcast(labels), "pos", "inner").select(
+        (F.col("pos") + 1).cast("int").alias("position"),
+        "label",
+        "country",
+        "region",
+        "population",
+        "total_cases",
+        round_half_up(percentage("total_cases", "population")).alias("infection_rate_percentage"),
+    )
+
+
 def curated_rate_report_per_day(
     series_rows: DataFrame,
     series_files: DataFrame,
@@ -107,30 +135,13 @@ def curated_rate_report_per_day(
 ) -> DataFrame:
     """The curated report for every day label of the file, ranked 1..k.
 
-    Each line's cells are exploded with their positions only (positions
-    under a header label), parsed once, summed per (position, country) with
-    map-side combining, joined once to the dimension and ranked per day with
-    a window partitioned by position: a window partition holds at most one
-    row per (country, dimension row), never a whole table.  Labels are
-    attached at the end from the file's single header row.
+    The ranking window is partitioned by day and holds at most one row per
+    (country, dimension row), never a whole table.
     """
-    lines = series_lines(series_rows, series_files, file_name)
-    cells = lines.select(
-        "country", F.size("labels").alias("n_labels"), F.posexplode("cells").alias("pos", "cell")
-    ).where(F.col("pos") < F.col("n_labels"))
-    per_day = cells.select("pos", "country", cast_long("cell").alias("value"))
-    totals = per_day.groupBy("pos", "country").agg(F.sum("value").alias("total_cases"))
-    positive = filter_positive_total(totals)
-    joined = positive.join(dimension.select("country", "population", "region"), "country", "inner")
-    rated = joined.withColumn(
-        "infection_rate_percentage", round_half_up(percentage("total_cases", "population"))
-    )
+    history = curated_rate_history(series_rows, series_files, dimension, file_name)
     order = [F.col("infection_rate_percentage").desc_nulls_last()] + [F.col(c).asc_nulls_last() for c in CURATED_TIEBREAK]
-    ranked = rated.withColumn("rank", F.row_number().over(Window.partitionBy("pos").orderBy(*order)))
-    labels = file_header(series_files, file_name).select(F.posexplode("labels").alias("pos", "label"))
-    return ranked.where(F.col("rank") <= k).join(F.broadcast(labels), "pos", "inner").select(
-        "label", F.col("rank").cast("int"), *CURATED_COLUMNS
-    )
+    ranked = history.withColumn("rank", F.row_number().over(Window.partitionBy("position").orderBy(*order)))
+    return ranked.where(F.col("rank") <= k).select("label", F.col("rank").cast("int"), *CURATED_COLUMNS)
 
 
 # ------------------------------------------------------------------ raw
@@ -232,6 +243,13 @@ def run_rate_report_per_day(spark: SparkSession, tables_dir: str, file_name: str
     return curated_rate_report_per_day(tables.series_rows, tables.series_files, dimension, file_name, k)
 
 
+def run_country_rate_history(spark: SparkSession, tables_dir: str, file_name: str = DEFAULT_SERIES_FILE) -> DataFrame:
+    """Job: every country's curated rate for every day, as one long table for charts."""
+    tables = Tables(spark, tables_dir)
+    dimension = build_dimension_table(spark, tables.payload_fetches, f"{new_work_dir(spark, 'history')}/countries")
+    return curated_rate_history(tables.series_rows, tables.series_files, dimension, file_name)
+
+
 def run_top_k(spark: SparkSession, tables_dir: str, file_name: str = DEFAULT_SERIES_FILE, k: int = 20) -> DataFrame:
     """Job: the curated report's ranking step with rank numbers 1..k."""
     tables = Tables(spark, tables_dir)
@@ -347,9 +365,7 @@ def daily_new_cases(series_rows: DataFrame, series_files: DataFrame, file_name:
     by country whose partitions hold one row per day label.
     """
     lines = series_lines(series_rows, series_files, file_name)
-    cells = lines.select(
-        "country", F.size("labels").alias("n_labels"), F.posexplode("cells").alias("pos", "cell")
-    ).where(F.col("pos") < F.col("n_labels"))
+    cells = day_cells(lines, "country")
     totals = cells.select("pos", "country", cast_long("cell").alias("value")).groupBy("country", "pos").agg(
         F.sum("value").alias("total_cases")
     )

@@ -71,6 +71,16 @@ def all_series_lines(series_rows: DataFrame, series_files: DataFrame) -> DataFra
     return lines.join(headers, "file_name", "inner")
 
 
+def day_cells(lines: DataFrame, *columns: str) -> DataFrame:
+    """One row per line and cell under a day label: the columns, pos, cell.
+
+    Cells beyond the header are cut off before exploding, so that no label
+    array travels with the exploded cells.
+    """
+    within = lines.select(*columns, F.slice("cells", 1, F.size("labels")).alias("cells"))
+    return within.select(*columns, F.posexplode("cells").alias("pos", "cell"))
+
+
 def cell_at_label(labels_col: str = "labels", cells_col: str = "cells", label=None):
     """Cell under a day label, by position; null when the line is shorter.
 

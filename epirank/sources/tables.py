@@ -15,6 +15,7 @@ INPUT_TABLES = (
     "dir_listing",
     "object_inventory",
     "arrival_notices",
+    "record_listings",
 )
 
 
