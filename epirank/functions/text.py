@@ -45,5 +45,8 @@ def strip_space(c) -> Column:
 
 
 def fold_case(c) -> Column:
-    """Text with its case removed in full: 'ß' and 'SS' become equal."""
-    return F.lower(F.upper(_col(c)))
+    """Text with its case removed in full: 'ß', 'ẞ' and 'SS' become equal.
+
+    Upper case expands 'ß' but keeps its rare capital.
+    """
+    return F.upper(F.translate(_col(c), "ẞ", "ß"))

@@ -73,7 +73,7 @@ def ingest_country_records(
     """
     stored = inventory.select("key").unionByName(store.keys(spark, [prefix]).select("key"))
     plan = plan_record_landing(fetches, stored, prefix).drop("fetched_at").checkpoint(eager=True)
-    write_keyed_json(plan, "cca3", "record", store.root, prefix, keys_unique=True)
+    write_keyed_json(plan, "cca3", "record", store.root, prefix)
     return plan
 
 
@@ -124,7 +124,7 @@ def run_write_keyed_json(spark: SparkSession, tables_dir: str, store_root: str |
     '<code>.json' and return each written file's key and content."""
     store = ObjectStore(store_root or new_work_dir(spark, "store"))
     latest = run_last_per_key(spark, tables_dir)
-    write_keyed_json(latest, "cca3", "record", store.root, RECORDS_PREFIX, keys_unique=True)
+    write_keyed_json(latest, "cca3", "record", store.root, RECORDS_PREFIX)
     return scan_json_records(spark, store)
 
 

@@ -84,6 +84,12 @@ def curated_rate_rows(totals: DataFrame, dimension: DataFrame) -> DataFrame:
     )
 
 
+def rank_curated(totals: DataFrame, dimension: DataFrame, k: int = 20) -> DataFrame:
+    """The k highest curated rates, nulls last, ties by country, region, population."""
+    rows = curated_rate_rows(totals, dimension)
+    return top_k(rows, "infection_rate_percentage", k, CURATED_TIEBREAK).select(*CURATED_COLUMNS)
+
+
 def curated_rate_report(
     series_rows: DataFrame,
     series_files: DataFrame,
@@ -94,8 +100,7 @@ def curated_rate_report(
 ) -> DataFrame:
     """The k highest rates, nulls last, ties by country, region, population."""
     lines = series_lines(series_rows, series_files, file_name)
-    rows = curated_rate_rows(lenient_totals(lines, label), dimension)
-    return top_k(rows, "infection_rate_percentage", k, CURATED_TIEBREAK).select(*CURATED_COLUMNS)
+    return rank_curated(lenient_totals(lines, label), dimension, k)
 
 
 def curated_rate_history(

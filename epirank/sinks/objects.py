@@ -27,6 +27,10 @@ from pyspark.sql.datasource import DataSourceWriter, WriterCommitMessage
 from epirank.sources.objects import IN_PROGRESS_MARK, _filesystem, register
 
 
+#: Tasks that download or write objects at the same time.
+CONCURRENT_TASKS = 16
+
+
 @dataclass
 class WrittenObjects(WriterCommitMessage):
     written: int = 0
@@ -91,15 +95,16 @@ def write_objects(objects: DataFrame, root: str, overwrite: bool = False, keys_u
 
     Unsafe keys fail the job.  Duplicate keys fail it too, since two rows for
     one key would make the result depend on task timing: unless the caller
-    already produced one row per key (``keys_unique``, e.g. after a
-    ``groupBy`` on the key), rows are hash-partitioned by key so that every
-    copy of a key meets in one task, which raises on the second copy.
+    already produced one row per key and spread the rows (``keys_unique``, e.g.
+    before downloading large bodies), rows are hash-partitioned by key into
+    ``CONCURRENT_TASKS`` tasks, so that every copy of a key meets in one task,
+    which raises on the second copy.
     """
     spark = objects.sparkSession
     register(spark)
     rows = objects.select("key", "body")
     if not keys_unique:
-        rows = rows.repartition("key")
+        rows = rows.repartition(CONCURRENT_TASKS, "key")
     (
         rows.write.format("epirank_objects")
         .option("root", root)
@@ -109,7 +114,7 @@ def write_objects(objects: DataFrame, root: str, overwrite: bool = False, keys_u
     )
 
 
-def write_keyed_json(records: DataFrame, key_col: str, json_col: str, root: str, prefix: str, keys_unique: bool = False) -> None:
+def write_keyed_json(records: DataFrame, key_col: str, json_col: str, root: str, prefix: str) -> None:
     """Write each record as ``<prefix><key>.json`` holding its JSON text
     whole (unknown fields and nulls included), insert-if-absent."""
     from pyspark.sql import functions as F
@@ -117,4 +122,4 @@ def write_keyed_json(records: DataFrame, key_col: str, json_col: str, root: str,
     objects = records.select(
         F.concat(F.lit(prefix), F.col(key_col), F.lit(".json")).alias("key"), F.col(json_col).alias("body")
     )
-    write_objects(objects, root, keys_unique=keys_unique)
+    write_objects(objects, root)

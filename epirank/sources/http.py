@@ -21,11 +21,23 @@ class FetchError(RuntimeError):
 
 
 def fetch_one(uri: str, timeout: float = DEFAULT_TIMEOUT_S, attempts: int = DEFAULT_ATTEMPTS) -> bytes:
-    """GET one URI (http, https or file); raise on an HTTP error status."""
+    """The bytes behind one URI; raise on an HTTP error status.
+
+    Other schemes than http, https and file are read as stored objects, their
+    paths percent-decoded.
+    """
     import time
     import urllib.error
+    import urllib.parse
     import urllib.request
 
+    if urllib.parse.urlsplit(uri).scheme not in ("http", "https", "file"):
+        from epirank.sources.objects import _filesystem
+
+        filesystem, path = _filesystem(urllib.parse.unquote(uri))
+        with filesystem.open_input_stream(path) as stream:
+            return stream.read()
+
     last: Exception | None = None
     for attempt in range(attempts):
         try:

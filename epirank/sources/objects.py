@@ -11,7 +11,7 @@ Two views of it exist:
 
 Keys are ``/``-separated and compared byte-wise.  The store root is any URI
 ``pyarrow.fs`` understands (a local folder, ``file://``, ``s3://``, ``hdfs://``,
-``gs://``).
+``gs://``) or Spark's ``s3a://``.
 """
 
 from __future__ import annotations
@@ -64,13 +64,19 @@ def local_path(root: str) -> str | None:
     return root
 
 
+def arrow_uri(root: str) -> str:
+    """The URI under which ``pyarrow.fs`` knows a store: Spark reads S3 as
+    ``s3a://``, Arrow as ``s3://``."""
+    return "s3://" + root[len("s3a://"):] if root.startswith("s3a://") else root
+
+
 def _filesystem(root: str):
     from pyarrow import fs as pafs
 
     path = local_path(root)
     if path is not None:
         return pafs.LocalFileSystem(), path.rstrip("/")
-    filesystem, base = pafs.FileSystem.from_uri(root)
+    filesystem, base = pafs.FileSystem.from_uri(arrow_uri(root))
     return filesystem, base.rstrip("/")
 
 

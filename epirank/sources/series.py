@@ -125,8 +125,8 @@ def require_label(series_files: DataFrame, file_name: str, label: str) -> DataFr
 
 # ------------------------------------------------------------ CSV files
 
-# A comma outside double quotes: followed by an even number of quotes.
-_FIELD_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it, in double quotes or not.
+_NEXT_FIELD = ',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 
 def _unquote(field):
@@ -144,8 +144,8 @@ def read_series_csv(spark, path: str):
     are) and one header row per file.  Fields may be double-quoted with
     doubled quotes inside; records must not span lines.
 
-    Lines are split with a pattern that ignores commas inside quotes, so a
-    file is read as plain text in parallel splits; the header of each file is
+    A pattern takes one field after the other, so a file is read as plain text
+    in parallel splits; the header of each file is
     its first line (smallest row id), found with a per-file ``min_by`` and
     joined back as one row per file.
     """
@@ -155,7 +155,9 @@ def read_series_csv(spark, path: str):
         F.regexp_replace("value", "\r$", "").alias("line"),
     )
     fields = raw.where(F.col("line") != "").select(
-        "file_name", "row_id", F.transform(F.split("line", _FIELD_SPLIT), _unquote).alias("fields")
+        "file_name", "row_id", F.transform(
+            F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(_NEXT_FIELD), 1), _unquote
+        ).alias("fields")
     )
     firsts = fields.groupBy("file_name").agg(
         F.min("row_id").alias("header_row"), F.min_by("fields", "row_id").alias("header")
@@ -174,3 +176,25 @@ def read_series_csv(spark, path: str):
         F.slice("fields", ENTITY_LABELS + 1, F.greatest(F.size("fields") - ENTITY_LABELS, F.lit(0))).alias("cells"),
     )
     return series_rows, series_files
+
+
+def read_latest_column(spark, path: str) -> DataFrame:
+    """Country and last day's cell of every line of one wide CSV file:
+    country, latest.
+
+    Spark's CSV parser takes the file's width from its header: a short line has
+    no last cell and cells beyond the header are ignored.  Fields may hold
+    commas, quotes and line breaks; empty ones are null.
+    """
+    lines = (
+        spark.read.option("header", "true")
+        .option("multiLine", "true")
+        .option("lineSep", "\n")
+        .option("escape", '"')
+        .option("maxColumns", 1 << 17)
+        .csv(path)
+    )
+    width = len(lines.columns)
+    numbered = lines.toDF(*[f"field{i}" for i in range(width)])
+    latest = F.col(f"field{width - 1}") if width > ENTITY_LABELS else F.lit(None).cast("string")
+    return numbered.select(F.col("field1").alias("country"), latest.alias("latest"))

@@ -12,7 +12,7 @@ from epirank.plans.records import ingest_country_records, plan_record_landing, s
 from epirank.plans.reports import raw_rate_report
 from epirank.sinks.objects import write_objects
 from epirank.sources.objects import ObjectStore
-from epirank.streaming.ingest import curate_dimension_stream, flush_pending, land_records_stream, read_landed_log
+from epirank.streaming.ingest import curate_dimension_stream, land_records_stream, read_landed_log
 from epirank.streaming.notices import dedup_notices, read_notice_stream, refresh_triggers
 from epirank.streaming.refresh import read_ranked_report, refresh_on_arrival
 
@@ -176,22 +176,26 @@ def test_replayed_batch_reuses_its_logged_plan(spark, scratch):
     assert [r.key for r in other.collect()] == ["c"]
 
 
-def test_late_logged_response_keeps_time_order_with_hold_back(spark, scratch):
+def test_earliest_response_wins_however_late_it_arrives(spark, scratch):
     source = f"{scratch}/fetches"
-    newer = json.dumps([{"cca3": "X", "population": 5}, {"cca3": "Y", "population": 7}])
-    older = json.dumps([{"cca3": "X", "population": 1}])
-    fetch_rows(spark, [(2, dt.datetime(2024, 1, 5), "u", 200, newer)]).write.parquet(f"{source}/1")
-    fetch_rows(spark, [(1, dt.datetime(2024, 1, 1), "u", 200, older)]).write.parquet(f"{source}/2")
-    inventory = spark.createDataFrame([], "key string, size bigint, last_modified timestamp, etag string, storage_class string")
+    newer = json.dumps([{"cca3": "X", "population": 5}, {"cca3": "Y", "population": 7}, {"cca3": "Z", "population": 9}])
+    older = json.dumps([{"cca3": "X", "population": 1}, {"cca3": "Z", "population": 2}])
+    latest = json.dumps([{"cca3": "Y", "population": 8}])
+    fetch_rows(spark, [(2, dt.datetime(2024, 6, 5), "u", 200, newer)]).write.parquet(f"{source}/1")
+    fetch_rows(spark, [(3, dt.datetime(2024, 6, 6), "u", 200, latest)]).write.parquet(f"{source}/2")
+    inventory = spark.createDataFrame([], "key string")
     schema = fetch_rows(spark, []).schema
-    batch = {r.cca3: r.fetch_id for r in plan_record_landing(spark.read.parquet(f"{source}/*"), inventory).collect()}
-    assert batch == {"X": 1, "Y": 2}
-
     store = ObjectStore(f"{scratch}/store")
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{source}/*")
-    land_records_stream(stream, inventory, store, f"{scratch}/log", f"{scratch}/ckpt", lateness="10 days").awaitTermination()
-    assert store.keys(spark, ["landing/records/"]).count() == 0
-    flush_pending(spark, inventory, store, f"{scratch}/log", flush_id=1000)
-    streamed = {r.cca3: r.fetch_id for r in read_landed_log(spark, f"{scratch}/log").collect()}
-    assert streamed == batch
-    assert json.loads(open(f"{scratch}/store/landing/records/X.json").read())["population"] == 1
+    before = spark.createDataFrame([("landing/records/Z.json", "{}")], "key string, body string")
+    write_objects(before, store.root)
+
+    def run():
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{source}/*")
+        land_records_stream(stream, inventory, store, f"{scratch}/log", f"{scratch}/ckpt").awaitTermination()
+        return {r.cca3: r.fetch_id for r in read_landed_log(spark, f"{scratch}/log").collect()}
+
+    assert run() == {"X": 2, "Y": 2}
+    fetch_rows(spark, [(1, dt.datetime(2024, 1, 1), "u", 200, older)]).write.parquet(f"{source}/3")
+    assert run() == {"X": 1, "Y": 2}
+    stored = {c: json.loads(open(f"{scratch}/store/landing/records/{c}.json").read()) for c in "XYZ"}
+    assert (stored["X"]["population"], stored["Y"]["population"], stored["Z"]) == (1, 7, {})
