@@ -66,13 +66,13 @@ def ingest_country_records(
 ) -> DataFrame:
     """Land new codes in ``store`` and return what this run landed.
 
-    The stored set is the inventory plus a live listing of the store, so a
+    The stored set is the inventory plus the keys that the store has by now, so a
     rerun lands nothing.  The plan is checkpointed before the write: the
     write job and the returned rows then come from one computation and the
     write cannot change the plan that produced it.
     """
-    stored = inventory.select("key").unionByName(store.keys(spark, [prefix]).select("key"))
-    plan = plan_record_landing(fetches, stored, prefix).drop("fetched_at").checkpoint(eager=True)
+    planned = plan_record_landing(fetches, inventory, prefix).drop("fetched_at")
+    plan = planned.where(~store.has(spark, "key")).checkpoint(eager=True)
     write_keyed_json(plan, "cca3", "record", store.root, prefix)
     return plan
 

@@ -5,9 +5,11 @@ Two views of it exist:
 * an **inventory table** (``key, size, last_modified, ...``), as an object
   store's scheduled inventory report provides it.  At scale this is how the
   stored set is read: a Parquet scan, not millions of LIST calls;
-* a **live listing** of a store root, read through the ``epirank_objects``
-  Python data source.  It sees what the current run has written, so a rerun
-  skips those keys.  Listing runs on executors, one task per prefix.
+* the **live store**, which also has what the current run has written.  Jobs
+  that write objects ask it for the keys they are about to write
+  (``ObjectStore.has``), in as many tasks as hold those keys.  A listing of whole
+  prefixes is read through the ``epirank_objects`` Python data source, one task
+  per prefix.
 
 Keys are ``/``-separated and compared byte-wise.  The store root is any URI
 ``pyarrow.fs`` understands (a local folder, ``file://``, ``s3://``, ``hdfs://``,
@@ -20,7 +22,8 @@ import json
 import posixpath
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
@@ -169,6 +172,26 @@ class ObjectStore:
             .load()
         )
 
+    def has(self, spark: SparkSession, key: str) -> Column:
+        """Whether an object is stored under the key in column ``key``.  Only these
+        keys are looked up, where their rows are; a null key has no object."""
+        from epirank.session import ship_package
+
+        ship_package(spark)
+        root = self.root
+
+        def stored(keys: pd.Series) -> pd.Series:
+            from pyarrow import fs as pafs
+
+            filesystem, base = _filesystem(root)
+            known = keys.dropna()
+            found = filesystem.get_file_info([f"{base}/{key}" for key in known])
+            there = pd.Series([info.type == pafs.FileType.File for info in found], index=known.index, dtype=bool)
+            return there.reindex(keys.index, fill_value=False)
+
+        # The store changes between runs of a plan; it also keeps the lookup where it is written.
+        return F.pandas_udf(stored, "boolean").asNondeterministic()(key)
+
     def write(self, objects: DataFrame, overwrite: bool = False, keys_unique: bool = False) -> None:
         """Store each ``(key, body)`` row as one object (see sinks.objects)."""
         from epirank.sinks.objects import write_objects
