@@ -15,14 +15,15 @@ from epirank.llm import decontaminate, language, line_runs, mixing, simhash
 from epirank.session import new_work_dir
 from epirank.sources.tables import read_table
 
-#: Documents whose language is less sure than this go.
-MIN_LANGUAGE_SCORE = 0.5
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a letter and those in no language that the labels teach."""
+    """Drop documents whose language can't be told, such as those without a letter.
+
+    A text in several languages scores low in each of them, so a low score alone
+    is no reason to drop it.
+    """
     predict = language.predictor(spark, language.fit_language_model(docs))
-    return docs.where(predict("text")["score"] >= MIN_LANGUAGE_SCORE)
+    return docs.where(predict("text")["lang_pred"] != language.UNDETERMINED)
 
 
 def delete_repeated_runs(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -138,6 +138,10 @@ def count_tokens(documents: DataFrame, model_file: str) -> DataFrame:
 
 
 def run_count_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tokens of every document under the 32k-piece vocabulary in ``TOKENIZER_DIR``."""
+    """Tokens of every document under the 32k-piece vocabulary in ``TOKENIZER_DIR``.
+
+    Its pieces and scores are read as a unigram model; a tokenizer that merges
+    pairs over the same pieces may cut some words differently.
+    """
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return count_tokens(read_table(spark, tables_dir, "documents"), model_file)
