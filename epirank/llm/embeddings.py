@@ -3,7 +3,9 @@
 Every tree splits space again and again along random directions, at the median
 of a bounded sample, down to leaves.  A vector close to a split goes to both
 sides (spill overlap), so close vectors rarely part in one tree and practically
-never in all.  Vectors are compared only within leaves; every pair found is
+never in all.  A split that would pass through a dense group is moved beside it
+or left out, so a large group of near-copies stays together in one leaf.
+Vectors are compared only within leaves; every pair found is
 verified by its cosine, counted once, and united with the others it reaches.
 
 Equal vectors are compared once and counted as often as they occur.  A leaf's
@@ -27,23 +29,42 @@ from pyspark.sql import functions as F
 from epirank.llm.common import connected_components, into_cells, python_ready, saved
 from epirank.sources.tables import read_table
 
+#: Where a node may be split, as shares of its sample, the best first.
+SPLITS = (1 / 2, 1 / 4, 3 / 4)
+#: Share of a node's sample that a split may send to both sides.  Evenly spread
+#: vectors stay near 0.08; a split through a group of near-copies is far above.
+MOST_SPILLED = 0.2
 
-def fit_forest(sample: np.ndarray, n_trees: int, depth: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+
+def threshold_of(at: np.ndarray, spill: float) -> float:
+    """Where to split a node whose sample lies ``at`` these places, ascending; infinity for nowhere."""
+    for share in SPLITS:
+        threshold = at[int(len(at) * share)]
+        first, end = np.searchsorted(at, [threshold - spill, threshold + spill])
+        if end - first <= max(1, MOST_SPILLED * len(at)):
+            return threshold
+    return math.inf
+
+
+def fit_forest(
+    sample: np.ndarray, n_trees: int, depth: int, seed: int, spill: float
+) -> tuple[np.ndarray, np.ndarray]:
     """Directions ``(tree, level, dimension)`` and thresholds ``(tree, node)``.
 
     Node 1 is a tree's root; node ``n`` has the children ``2n`` and ``2n + 1``.
+    A node that isn't split hands all its vectors to the first of them.
     """
     rng = np.random.default_rng(seed)
     directions = rng.standard_normal((n_trees, depth, sample.shape[1]))
     directions /= np.linalg.norm(directions, axis=2, keepdims=True)
-    thresholds = np.zeros((n_trees, 2**depth))
+    thresholds = np.full((n_trees, 2**depth), math.inf)
     for tree in range(n_trees):
         node = np.ones(len(sample), dtype=np.int64)
         for level in range(depth):
             at = sample @ directions[tree, level]
             order = np.lexsort((at, node))
-            nodes, start, count = np.unique(node[order], return_index=True, return_counts=True)
-            thresholds[tree, nodes] = at[order][start + count // 2]
+            nodes, start = np.unique(node[order], return_index=True)
+            thresholds[tree, nodes] = [threshold_of(part, spill) for part in np.split(at[order], start[1:])]
             node = 2 * node + (at >= thresholds[tree, node])
     return directions, thresholds
 
@@ -161,9 +182,9 @@ def near_duplicate_vectors(
     sample = classes.orderBy(F.xxhash64("rep"), "rep").limit(sample_rows).select("embedding").toPandas()
     depth = max(0, round(math.log2(min(size.n, sample_rows * leaf_rows / 16) / leaf_rows)))
     depth = min(depth, int(math.log2(max(1, len(sample) / 16)))) if len(sample) >= 16 else 0
-    forest = fit_forest(_unit(sample["embedding"], size.width), n_trees, depth, seed)
     # Close vectors lie this far apart along a random direction, at one standard deviation.
     apart = math.sqrt(max(0.0, 2 - 2 * min_cosine) / size.width)
+    forest = fit_forest(_unit(sample["embedding"], size.width), n_trees, depth, seed, apart / 2)
 
     @F.pandas_udf("array<long>")
     def route(embedding: pd.Series) -> pd.Series:

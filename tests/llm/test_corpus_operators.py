@@ -83,6 +83,19 @@ def test_near_vectors_match_brute_force(spark):
     assert all((r.n_links, r.component_id, r.kept) == (0, i, True) for i, r in got.items() if i >= 2000)
 
 
+def test_a_large_dense_group_keeps_all_its_links(spark):
+    rng = np.random.default_rng(6)
+    group = rng.standard_normal(64) + 0.13 * rng.standard_normal((1000, 64))
+    vectors = np.concatenate([group, rng.standard_normal((1000, 64))])
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(vectors)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: r.n_links for r in embeddings.near_duplicate_vectors(frame, leaf_rows=130).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    want = (unit @ unit.T >= 0.98).sum(axis=1) - 1
+    assert want[:1000].mean() > 400
+    assert [got[i] for i in range(len(rows))] == want.tolist()
+
+
 def test_token_counts_equal_the_tokenizer(spark):
     from tokenizers import Tokenizer, models, pre_tokenizers
 
