@@ -3,8 +3,10 @@
 An Aho-Corasick automaton enumerates every vocabulary piece that ends at each
 character of a word; dynamic programming carries only the best score and its
 piece count, never the pieces.  Counts equal those of a unigram tokenizer that
-puts a ``▁`` for every space and before a text that doesn't start with one, and
-splits before each:
+puts a ``▁`` for every space and before a text that doesn't start with one.
+Texts are cut before each run of spaces, which stays with the word after it, so
+pieces for several spaces count; no piece may have a ``▁`` after another
+character:
 
 * of equally good ways to reach a character, the one whose last piece is
   longest wins;
@@ -21,6 +23,7 @@ change nothing.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
 import ahocorasick
@@ -37,6 +40,8 @@ from epirank.sources.tables import read_table
 UNKNOWN_PENALTY = 10.0
 #: Words a worker remembers before it starts anew.
 REMEMBERED_WORDS = 500_000
+#: A word with the spaces before it.
+WORD = re.compile("▁+[^▁]*")
 
 
 def read_vocabulary(model_file: str) -> tuple[list[tuple[str, float]], int]:
@@ -62,7 +67,7 @@ class UnigramCounter:
         self.seen: dict[str, int] = {}
 
     def count_word(self, word: str) -> int:
-        """Tokens of one word, the best way to cut it."""
+        """Tokens of one word and the spaces before it, the best way to cut them."""
         n = len(word)
         # For each position: best score so far, tokens so far, and whether the last piece is unknown.
         score, tokens, in_unknown = [0.0] + [None] * n, [0] * (n + 1), [False] * (n + 1)
@@ -92,13 +97,13 @@ class UnigramCounter:
         if not text:
             return 0
         seen, total = self.seen, 0
-        text = text.replace("▁", " ")
-        for word in text.removeprefix(" ").split(" "):
+        text = text.replace(" ", "▁")
+        for word in WORD.findall(text if text[0] == "▁" else "▁" + text):
             n = seen.get(word)
             if n is None:
                 if len(seen) >= REMEMBERED_WORDS:
                     seen.clear()
-                seen[word] = n = self.count_word("▁" + word)
+                seen[word] = n = self.count_word(word)
             total += n
         return total
 

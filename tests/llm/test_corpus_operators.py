@@ -102,9 +102,10 @@ def test_token_counts_equal_the_tokenizer(spark):
     pieces, unknown = tokens.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     rng = random.Random(2)
     texts = [prose(rng, 60) for _ in range(20)] + ["", " ", "  a  b ", "a▁b", "x\ny\n", "日本語 😀😀 ok", "aaaaaaa" * 500]
+    texts += [f"a{' ' * n}b" for n in range(40)] + ["if x:\n        y  = 1\n\n    z", "   ", " " * 100, "x  ", "  😀   😀 "]
     for vocabulary in (pieces, [p for p in pieces if not p[0].startswith("<0x")]):
         theirs = Tokenizer(models.Unigram(vocabulary, unk_id=unknown, byte_fallback=vocabulary is pieces))
-        theirs.pre_tokenizer = pre_tokenizers.Metaspace(prepend_scheme="always", split=True)
+        theirs.pre_tokenizer = pre_tokenizers.Metaspace(prepend_scheme="always", split=False)
         counter = tokens.UnigramCounter(vocabulary, unknown)
         assert [counter.count(t) for t in texts] == [len(theirs.encode(t, add_special_tokens=False).ids) for t in texts]
 
