@@ -4,6 +4,9 @@ Each stage takes the documents that the one before kept, and its decisions take
 effect: all but the last return documents with the same columns, the last
 returns the training mix.  A stage's result is written as Parquet and read again
 by the next one, so a stage that fails is repeated from its input.
+
+Odd input: documents without an id, and different documents that share one, are
+documents of their own in every stage.
 """
 
 from __future__ import annotations
@@ -16,6 +19,16 @@ from epirank.session import new_work_dir
 from epirank.sources.tables import read_table
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Add ``row_key``, which only rows that are equal in every column share.
+
+    Keys sort by ``doc_id``, those without one last, then by a hash of the row.
+    """
+    # Hashes pass over nulls, so which columns are null is hashed as well.
+    row_hash = F.xxhash64(*docs.columns, *(F.col(c).isNull() for c in docs.columns))
+    return docs.withColumn("row_key", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", row_hash.alias("row_hash")))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents whose language can't be told, such as those without a letter.
 
@@ -32,10 +45,11 @@ def delete_repeated_runs(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = simhash.near_duplicate_documents(docs)
-    first = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Keep one document of each near-duplicate group: the one with the smallest id, if any has one."""
+    keyed = with_row_key(docs)
+    groups = simhash.near_duplicate_documents(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("row_key"))
+    return keyed.join(first, "row_key", "left_semi").dropDuplicates(["row_key"]).select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -48,8 +62,11 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
     ``mix_words`` says how many of its words the use takes.
     """
-    uses = mixing.mix_sources(docs).select("doc_id", F.inline("uses").alias("mix_position", "mix_words"))
-    return docs.drop("mix_position", "mix_words").join(uses, "doc_id").orderBy("mix_position", "doc_id")
+    keyed = with_row_key(docs.drop("mix_position", "mix_words"))
+    mixed = mixing.mix_sources(keyed.select(F.col("row_key").alias("doc_id"), "source", "text"))
+    uses = mixed.select(F.col("doc_id").alias("row_key"), F.inline("uses").alias("mix_position", "mix_words"))
+    # Equal rows have a use each, so one of them is enough to join.
+    return keyed.dropDuplicates(["row_key"]).join(uses, "row_key").orderBy("mix_position", "row_key").drop("row_key")
 
 
 STAGES = [
