@@ -18,10 +18,10 @@ from epirank.session import new_work_dir, ship_package
 ARROW_ROWS = 256
 
 
-def python_ready(spark: SparkSession) -> None:
+def python_ready(spark: SparkSession, arrow_rows: int = ARROW_ROWS) -> None:
     """Ship the package to the executors and keep Arrow batches small."""
     ship_package(spark)
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ARROW_ROWS)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", arrow_rows)
 
 
 def saved(df: DataFrame, purpose: str) -> DataFrame:
