@@ -5,7 +5,7 @@ the rest of each host: its paths form a tree of templates, in which segments tha
 few pages share become wildcards (``/en/4711.html`` is one of ``/en/*``).  Sibling
 branches whose labels are statistically alike are merged, so that small ones
 share their evidence, and a template is rejected where nearly all labelled pages
-were blocked.  Smoothing keeps templates with few labels allowed.
+were blocked.  Smoothing keeps templates allowed that have few labels for their size.
 
 Everything is column expressions and joins.  A host's literal segments and
 rejected templates are few by construction, each holding a share of its pages;
@@ -93,15 +93,14 @@ def judge_urls(
     min_share: float = 0.02,
     min_pages: int = 10,
     min_purity: float = 0.8,
-    doubt: float = 5.0,
 ) -> DataFrame:
     """Allow or block every page of ``pages`` (``page_id`` and ``url``).
 
     ``rules`` is a short list of ``host/path`` prefixes, each with ``allow`` or
     ``block``.  A segment stays literal if ``min_pages`` pages and ``min_share``
     of the host's pages have it at its level.  A branch is rejected if at least
-    ``min_purity`` of its labelled pages are blocked, counting ``doubt`` more as
-    allowed.  Returns ``page_id``, ``host``, ``path``, ``rule`` (null where none
+    ``min_purity`` of its labelled pages are blocked, counting as many more as
+    allowed as the root of all its pages.  Returns ``page_id``, ``host``, ``path``, ``rule`` (null where none
     fits), ``template`` (null on hosts without blocked pages) and ``verdict``.
     """
     host, path = host_and_path(F.col("url"))
@@ -127,10 +126,13 @@ def judge_urls(
         placed.where("template is not null")
         .withColumn("siblings", F.array_join(F.transform("named", lambda s, level: F.when(level == last, "?").otherwise(s)), "/"))
         .groupBy("host", "siblings", "template")
-        .agg(*(F.count_if(F.col("ruled.verdict") == verdict).alias(name) for verdict, name in (("block", "blocked"), ("allow", "allowed"))))
+        .agg(
+            F.count("*").alias("pages"),
+            F.count_if(F.col("ruled.verdict") == "block").alias("blocked"), F.count_if(F.col("ruled.verdict") == "allow").alias("allowed"),
+        )
     )
     branch = Window.partitionBy("host", "siblings", "branch")
-    purity = F.sum("blocked").over(branch) / (F.sum("labelled").over(branch) + doubt)
+    purity = F.sum("blocked").over(branch) / (F.sum("labelled").over(branch) + F.sqrt(F.sum("pages").over(branch)))
     rejected = (
         merged_branches(templates).withColumn("purity", purity).where(F.col("purity") >= min_purity)
         .select("host", "template", F.lit("block").alias("rejected"))

@@ -41,9 +41,10 @@ def test_rules_match_plain_python(spark):
 
 
 def test_templates_carry_labels_to_pages_without_a_rule(spark):
-    rules = (("shop.test/item/1", "block"), ("shop.test/deal/2", "block"), ("shop.test/help/", "allow"), ("shop.test/new/1", "block"), ("shop.test/new/2", "allow"))
+    rules = (("shop.test/item/1", "block"), ("shop.test/deal/2", "block"), ("shop.test/help/", "allow"), ("shop.test/new/1", "block"), ("shop.test/new/2", "allow"), ("wide.test/10", "block"))
     urls = [f"http://shop.test/{kind}/{n}" for kind in ("item", "help", "new", "about") for n in range(100, 400)]
     urls += [f"http://shop.test/deal/{n}?x=1" for n in range(196, 212)]  # too few blocked to be judged alone
+    urls += [f"http://wide.test/{n}" for n in range(9000)]  # few of them are blocked, which says little of the rest
     urls += [f"http://calm.test/item/{n}" for n in range(100, 200)]
     frame = spark.createDataFrame([(i, u, None) for i, u in enumerate(urls)], SCHEMA)
     found = url_filter.judge_urls(frame, rules, min_share=0.005).collect()
@@ -53,7 +54,8 @@ def test_templates_carry_labels_to_pages_without_a_rule(spark):
             verdicts.setdefault(r.host + (r.template or ""), set()).add(r.verdict)
     assert verdicts == {
         "shop.test/item/*": {"block"}, "shop.test/deal/*": {"block"},  # alike, so they share their evidence
-        "shop.test/new/*": {"allow"}, "shop.test/about/*": {"allow"}, "calm.test": {"allow"},
+        "shop.test/new/*": {"allow"}, "shop.test/about/*": {"allow"}, "wide.test/*": {"allow"},
+        "calm.test": {"allow"},
     }
 
 
