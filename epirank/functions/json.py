@@ -22,61 +22,65 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_json_array(body) -> Column:
-    """True when the body is one complete JSON array.
-
-    ``json_array_length`` walks the whole text with a streaming parser without
-    building the element strings, so it is the cheap test.  As it stops after
-    the first value, the body is put before a 0 in an array of its own: only
-    one complete value leaves two elements there.
-    """
-    b = _col(body)
-    alone = F.json_array_length(F.concat(F.lit("["), b, F.lit(",0]"))) == 2
-    return F.coalesce(F.ltrim(b, F.lit(_SPACE)).startswith("[") & alone, F.lit(False))
-
-
-# A bare JSON scalar: a number, true, false or null.
-_JSON_SCALAR = r"^(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|null)$"
+def _checksum(text: Column) -> Column:
+    """A number that follows from the whole text, so no text can contain its own."""
+    return F.xxhash64(text).cast("string")
 
 
 def is_json_value(text) -> Column:
     """True when the text is one complete JSON value of any kind.
 
-    Spark's JSON parsers stop after the first value and ignore what
-    follows, so the parse is paired with a shape check: text opening an
-    array, object or string must close it as its last character, and a bare
-    scalar must be exactly a number or literal.
+    Spark's JSON parsers stop after the first value and ignore what follows.
+    So the text is put into an array before a checksum of itself: only after one
+    complete value is the checksum the array's second element.
     """
-    t = F.trim(_col(text), F.lit(_SPACE))
-    first = F.substring(t, 1, 1)
-    last = F.substring(t, -1, 1)
-    shaped = (
-        F.when(first == "[", last == "]")
-        .when(first == "{", last == "}")
-        .when(first == '"', (last == '"') & (F.length(t) >= 2))
-        .otherwise(t.rlike(_JSON_SCALAR))
-    )
-    return F.coalesce(shaped & F.try_parse_json(_col(text)).isNotNull(), F.lit(False))
+    t = _col(text)
+    second = F.get_json_object(F.concat(F.lit("["), t, F.lit(","), _checksum(t), F.lit("]")), "$[1]")
+    return F.coalesce(second == _checksum(t), F.lit(False))
+
+
+def is_json_array(body) -> Column:
+    """True when the body is one complete JSON array."""
+    return json_array_elements(body).isNotNull()
 
 
 def json_array_elements(body) -> Column:
     """The elements of a JSON array body, each as JSON text, in order.
 
-    Objects keep all their fields, explicit nulls and unknown fields
-    included; strings keep their quotes.  Null when the body is not one
-    complete JSON array: truncated text, a bare object or scalar, or another
-    value after the array.
+    Objects keep all their fields, explicit nulls, unknown and repeated ones
+    included; strings keep their quotes.  Null when the body is not one complete
+    JSON array: truncated text, a bare object or scalar, or more text after the
+    array.
+
+    The body is parsed once, as the first of two arrays; the second holds a
+    checksum, which is only found there after a complete array.
     """
     b = _col(body)
-    # from_json takes strings out of their quotes and makes null a null, so the
-    # elements' types say which texts to write as JSON again.
-    types = F.transform(F.try_parse_json(b).cast("array<variant>"), F.schema_of_variant)
+    both = F.from_json(
+        F.concat(F.lit("["), b, F.lit(",["), _checksum(b), F.lit("]]")), f"array<{_ELEMENTS}>",
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
+    )
+
+    def checked(arrays: Column) -> Column:
+        elements = F.get(arrays, F.lit(0))
+        objects = F.forall(elements, lambda e: e.isNotNull() & e.startswith("{")) & ~F.contains(b, F.lit('"{'))
+        complete = (F.size(arrays) == 2) & (F.get(F.get(arrays, F.lit(1)), F.lit(0)) == _checksum(b))
+        return F.when(complete, F.when(objects, elements).otherwise(_with_quotes(elements, b)))
+
+    return F.get(F.transform(F.array(both), checked), F.lit(0))
+
+
+def _with_quotes(elements: Column, body: Column) -> Column:
+    """``elements`` as JSON again where the parser took strings out of their quotes.
+
+    With the content of all strings removed, exactly the strings are empty.
+    """
+    emptied = F.regexp_replace(F.regexp_replace(body, r"(?s)\\.", ""), '"[^"]*+"', '""')
     quoted = lambda text: F.regexp_replace(F.to_json(F.array(text)), r"^\[|\]$", "")
-    elements = F.zip_with(
-        F.from_json(b, _ELEMENTS), types,
-        lambda text, kind: F.when(kind == "STRING", quoted(text)).otherwise(F.coalesce(text, F.lit("null"))),
+    return F.zip_with(
+        elements, F.from_json(emptied, _ELEMENTS),
+        lambda text, kind: F.when(kind == "", quoted(text)).otherwise(F.coalesce(text, F.lit("null"))),
     )
-    return F.when(is_json_array(b), elements)
 
 
 def is_json_object(text) -> Column:
@@ -111,6 +115,7 @@ def json_value_key(text) -> Column:
 
     ``from_json`` into a map and back through ``to_json`` sorts nothing, so
     this uses ``variant``: parsing normalises spacing and escapes, and
-    serialising a variant writes object keys in sorted order.
+    serialising a variant writes object keys in sorted order.  Objects that
+    repeat a key need ``session.keep_last_of_repeated_keys``.
     """
     return F.to_json(F.try_parse_json(_col(text)))

@@ -46,10 +46,25 @@ def truncate_number(cell) -> Column:
     does a number beyond 64 bits; see ``parses_as_number``.
     """
     text = F.trim(_col(cell))
-    with_exponent = F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("decimal(38,18)").try_cast("bigint"))
+    with_exponent = F.when(text.rlike(DECIMAL_NUMBER), _shifted(F.upper(text)))
     return F.coalesce(cast_long(text), with_exponent)
 
 
+def _shifted(text: Column) -> Column:
+    """The integer part of a decimal number with an exponent: its digits up to
+    where the exponent moves the point, filled up with zeros."""
+    number, exponent = F.substring_index(text, "E", 1), F.substring_index(text, "E", -1)
+    whole = F.regexp_replace(F.substring_index(number, ".", 1), "[+-]", "")
+    digits = F.regexp_replace(number, "[+.-]", "")
+    significant = F.ltrim(digits, F.lit("0"))
+    # An exponent too large for an integer moves the point out of sight either way.
+    shift = F.coalesce(exponent.try_cast("int"), F.when(exponent.startswith("-"), -(10**9)).otherwise(10**9)).cast("bigint")
+    point = F.length(whole) + shift - (F.length(digits) - F.length(significant))
+    kept = F.rpad(significant, F.least(point, F.lit(20)).cast("int"), "0")
+    value = F.concat(F.when(text.startswith("-"), "-").otherwise(""), kept).try_cast("bigint")
+    return F.when((significant == "") | (point <= 0), F.lit(0).cast("bigint")).otherwise(value)
+
+
 def parses_as_number(cell) -> Column:
     """True when the cell is a decimal number of any size."""
     return F.coalesce(F.trim(_col(cell)).rlike(DECIMAL_NUMBER), F.lit(False))

@@ -26,7 +26,7 @@ from epirank.operators.filters import require_key
 from epirank.operators.joins import anti_join_new
 from epirank.operators.ranking import stable_top_k
 from epirank.plans.reports import lenient_totals, raw_rate_report, record_fields
-from epirank.session import new_work_dir
+from epirank.session import keep_last_of_repeated_keys, new_work_dir
 from epirank.sinks.objects import write_keyed_json
 from epirank.sources.objects import ObjectStore, stored_names
 from epirank.sources.payloads import fetch_records, latest_records
@@ -162,6 +162,7 @@ def run_stable_top_k(spark: SparkSession, tables_dir: str, file_name: str = DEFA
 def stale_landed_records(landed: DataFrame, fetches: DataFrame) -> DataFrame:
     """Landed codes whose record differs, as a JSON value, from the code's
     last object in the newest valid response."""
+    keep_last_of_repeated_keys(fetches.sparkSession)
     latest = last_per_key(require_key(latest_records(fetches)), "cca3", "pos", ["element", "population"])
     landed_fields = landed.select(
         "cca3", F.col("fetch_id").alias("landed_fetch_id"), "record",

@@ -177,19 +177,17 @@ def raw_rate_report(
 
     Fails on a bad last cell or on a record without ``name.common``; keeps
     totals of 0 or less; drops null or zero populations; ties by key.
+
+    Filters and the join would drop bad rows that match nothing before anyone
+    notices.  So the totals and the records' fields, both small, are
+    materialised first: every line and every record is read once, and checked.
     """
     lines = series_lines(series_rows, series_files, file_name)
-    totals = strict_totals(lines, file_name).select("country", "total_cases")
-    # The join below drops lines and totals that match no record, and their bad
-    # cells with them; one pass over all lines fails on any.
-    totals.agg(F.sum(F.col("total_cases").cast("decimal(38,0)"))).collect()
-    fields = record_fields(records)
-    named = fields.withColumn(
+    totals = strict_totals(lines, file_name).select("country", "total_cases").checkpoint(eager=True)
+    named = record_fields(records).withColumn(
         "country",
-        F.when(F.col("country").isNotNull(), F.col("country")).otherwise(
-            F.raise_error(F.concat(F.lit("landed record without name.common: "), F.col("key")))
-        ),
-    )
+        F.coalesce("country", F.raise_error(F.concat(F.lit("landed record without name.common: "), F.col("key")))),
+    ).checkpoint(eager=True)
     usable = filter_denominator(named, "population")
     joined = usable.join(totals, "country", "inner")
     rated = joined.withColumn("infection_rate_pct", round_binary(percentage("total_cases", "population")))

@@ -38,6 +38,11 @@ def apply_recommended_conf(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+def keep_last_of_repeated_keys(spark: SparkSession) -> None:
+    """Let variants be parsed from JSON objects that repeat a key; the last one counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, configuring it where unset.
 

@@ -4,9 +4,8 @@ A *valid fetch* is a call with HTTP status 200 whose body is one complete
 JSON array.  Its elements are the country objects, kept as JSON text so that
 unknown fields and explicit nulls survive until a record is landed.
 
-Choosing "the latest valid fetch" is a global max over a thin projection
-``(fetched_at, fetch_id)``: a partial/final aggregate that yields exactly one
-row, which is then broadcast (a proven one-row bound) to select that fetch.
+Every body is parsed once: "the latest valid fetch" is a global aggregate that
+keeps one parsed response for each task and yields exactly one row.
 No window over the whole table is needed.
 """
 
@@ -40,16 +39,10 @@ def valid_fetches(fetches: DataFrame) -> DataFrame:
 def latest_valid_fetch(fetches: DataFrame) -> DataFrame:
     """The valid fetch with the greatest fetched_at, ties by greatest fetch_id.
 
-    Columns: fetch_id, fetched_at, elements (zero or one row).  Validity is
-    checked with the cheap array test over every status-200 body; only the
-    chosen body is split into element strings.
+    Columns: fetch_id, fetched_at, elements (zero or one row).
     """
-    ok = fetches.where((F.col("http_status") == 200) & is_json_array("body"))
-    newest = ok.agg(F.max(F.struct("fetched_at", "fetch_id")).alias("newest")).select(
-        F.col("newest.fetch_id").alias("fetch_id")
-    )
-    chosen = fetches.where(F.col("http_status") == 200).join(F.broadcast(newest), "fetch_id", "left_semi")
-    return chosen.select("fetch_id", "fetched_at", json_array_elements("body").alias("elements"))
+    newest = F.max_by(F.struct("fetch_id", "fetched_at", "elements"), F.struct("fetched_at", "fetch_id"))
+    return valid_fetches(fetches).agg(newest.alias("newest")).where("newest is not null").select("newest.*")
 
 
 def explode_json_array(valid: DataFrame) -> DataFrame:
@@ -97,7 +90,7 @@ def fetch_records(fetches: DataFrame) -> DataFrame:
 def classify_fetches(fetches: DataFrame) -> DataFrame:
     """Why each call can or cannot be used.
 
-    Adds ``reason``: 'http_error' when the status is not 200, else
+    Adds ``reason``: 'http_error' when the status is not 200 or missing, else
     'empty_body' for a null or blank body, else 'invalid_json' when the body
     is not one complete JSON value, else 'not_array'; null for a valid fetch.
     """
@@ -106,7 +99,7 @@ def classify_fetches(fetches: DataFrame) -> DataFrame:
     any_value = is_json_value(body)
     return fetches.withColumn(
         "reason",
-        F.when(F.col("http_status") != 200, F.lit("http_error"))
+        F.when(~F.col("http_status").eqNullSafe(F.lit(200)), F.lit("http_error"))
         .when(body.isNull() | blank, F.lit("empty_body"))
         .when(is_json_array(body), F.lit(None).cast("string"))
         .when(~any_value, F.lit("invalid_json"))

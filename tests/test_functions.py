@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 
+from epirank.session import keep_last_of_repeated_keys
 from epirank.functions.json import decode_json_strict, is_json_array, json_array_elements, json_value_key
 from epirank.functions.numbers import cast_long, parses_as_number, percentage, round_binary, round_half_up, truncate_number
 from epirank.functions.text import basename, build_key
@@ -122,8 +123,21 @@ def test_json_arrays_end_where_the_body_does(spark):
     assert all(r.ok == (r.e is not None) for r in got)
 
 
+def test_arrays_keep_objects_that_repeat_a_key(spark):
+    bodies = {
+        '[{"a":1,"a":2},{"b":1}]': ['{"a":1,"a":2}', '{"b":1}'], "[1],0]": None, '[1],"x"': None, "['a']": None, "[NaN]": None, "null": None,
+        r'[{"a":1}, "{\"b\":\"[\"}", "\\", "1", "", null, [1,"x"]]': ['{"a":1}', r'"{\"b\":\"[\"}"', r'"\\"', '"1"', '""', "null", '[1,"x"]'],
+    }
+    df = spark.createDataFrame([(b,) for b in bodies], "body string")
+    got = df.select("body", json_array_elements("body").alias("e"), is_json_array("body").alias("ok")).collect()
+    assert {r.body: r.e for r in got} == bodies
+    assert all(r.ok == (r.e is not None) for r in got)
+
+
 def test_numbers_keep_every_digit(spark):
     cells = {"9007199254740993": 9007199254740993, "9223372036854775807": 2**63 - 1, "1.5e3": 1500, "1e30": None, "5\n": None}
+    cells |= {"12.99999999999999999999e0": 12, "-12345678.9e-7": -1, "0.00001234e7": 123, "000e999999999999": 0, "1e-99999999999": 0}
+    cells |= {"-9223372036854775808e0": -(2**63), "92233720368547758.08e2": None, "92233720368547758.07e2": 2**63 - 1, "1e99999999999": None}
     df = spark.createDataFrame([(c,) for c in cells], "raw string")
     got = df.select("raw", truncate_number("raw").alias("v"), parses_as_number("raw").alias("ok"), cast_long("raw").alias("c")).collect()
     assert {r.raw: r.v for r in got} == cells
@@ -140,6 +154,13 @@ def test_strict_decode_fails_on_non_object(spark):
         raise AssertionError("a non-object record must fail")
 
 
+def test_the_last_of_repeated_keys_counts(spark):
+    keep_last_of_repeated_keys(spark)
+    df = spark.createDataFrame([('{"b": 1, "a": 1, "b": {"x": 1, "x": 2}}', '{"a":1,"b":{"x":2}}')], "l string, r string")
+    row = df.select(json_value_key("l").alias("l"), json_value_key("r").alias("r")).first()
+    assert row.l == row.r is not None
+
+
 def test_json_value_key_ignores_order_and_spacing(spark):
     df = spark.createDataFrame([('{"b": 1, "a": [1, {"y": 2, "x": null}]}', '{"a":[1,{"x":null,"y":2}],"b":1}')], "l string, r string")
     row = df.select(json_value_key("l").alias("l"), json_value_key("r").alias("r")).first()
@@ -176,6 +197,9 @@ def test_response_reasons(spark):
         (8, 200, "[1, 2] trailing", "invalid_json"),
         (9, 200, "  [ ]  ", None),
         (10, 200, '"just text"', "not_array"),
+        (11, 200, '[{"cca3": "A", "cca3": "B"}]', None),
+        (12, 200, '{"cca3": "A", "cca3": "B"}', "not_array"),
+        (13, None, '[{"cca3": "A"}]', "http_error"),
     ]
     df = spark.createDataFrame(
         [(i, dt.datetime(2024, 1, 1), "u", status, body) for i, status, body, _ in bodies],
