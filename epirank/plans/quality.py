@@ -23,6 +23,7 @@ from epirank.operators.filters import filter_positive_total
 from epirank.plans.dimension import build_dimension_table
 from epirank.plans.reports import lenient_totals, record_fields
 from epirank.session import new_work_dir
+from epirank.sinks.tables import read_written_table, write_table
 from epirank.sources.series import (
     DEFAULT_SERIES_FILE,
     all_series_lines,
@@ -100,8 +101,8 @@ def run_validate_series_rows(spark: SparkSession, tables_dir: str, out_dir: str
     out = out_dir or new_work_dir(spark, "series-validation")
     path = f"{out}/quarantined_lines"
     lines = quarantined_lines(tables.series_rows, tables.series_files)
-    lines.write.mode("overwrite").partitionBy("file_name").parquet(path)
-    written = spark.read.schema(lines.schema).parquet(path)
+    write_table(lines, path, "file_name")
+    written = read_written_table(spark, path, lines.schema)
     return written.select(
         "row_id",
         "file_name",
@@ -286,9 +287,12 @@ def approx_distinct_names(listing: DataFrame, lg_config_k: int = 12) -> DataFram
     A rollup builds one HyperLogLog sketch per call and one for the whole
     table in a single scan with partial aggregation.  At ``lg_config_k=12``
     the relative standard error is about 1.6%; small cardinalities stay in
-    the sketch's exact list mode.
+    the sketch's exact list mode.  Sketches pass over empty text, so a letter
+    stands before every name.
     """
-    sketches = listing.rollup("snapshot_id").agg(F.hll_sketch_agg("name", lg_config_k).alias("sketch"))
+    sketches = listing.rollup("snapshot_id").agg(
+        F.hll_sketch_agg(F.concat(F.lit("n"), "name"), lg_config_k).alias("sketch")
+    )
     return sketches.select("snapshot_id", F.hll_sketch_estimate("sketch").alias("names"))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from epirank.functions.json import is_json_object
 from epirank.operators.filters import filter_denominator, filter_not_null, require_key
 from epirank.session import new_work_dir
+from epirank.sinks.tables import read_written_table, write_table
 from epirank.sources.payloads import (
     classify_fetches,
     explode_json_array,
@@ -120,8 +121,8 @@ def run_quarantine_bad_fetches(spark: SparkSession, tables_dir: str, quarantine_
     tables = Tables(spark, tables_dir)
     path = quarantine_path or f"{new_work_dir(spark, 'quarantine')}/rejected_fetches"
     rejected = classify_fetches(tables.payload_fetches).where(F.col("reason").isNotNull())
-    rejected.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select("fetch_id", "fetched_at", "http_status", "reason")
+    write_table(rejected, path)
+    return read_written_table(spark, path, rejected.schema).select("fetch_id", "fetched_at", "http_status", "reason")
 
 
 # ------------------------------------------------------------ schema walk

@@ -13,22 +13,22 @@ through a Python data source writer that runs on the executors:
 
 Two rows with one key fail the job (see ``write_objects``), so two tasks
 never race on one key.
+
+``copy_objects`` takes addresses instead of bodies: a task passes each download on
+to the store in chunks, so files may be larger than its memory.
 """
 
 from __future__ import annotations
 
 import posixpath
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.datasource import DataSourceWriter, WriterCommitMessage
 
-from epirank.sources.objects import IN_PROGRESS_MARK, _filesystem, register
-
-
-#: Tasks that download or write objects at the same time.
-CONCURRENT_TASKS = 16
+from epirank.sources.objects import IN_PROGRESS_MARK, _filesystem, n_tasks, register
 
 
 @dataclass
@@ -47,39 +47,59 @@ def check_key(key: str) -> None:
         raise ValueError(f"refusing to write object key {key!r}: absolute, empty or escapes the store root")
 
 
+def put_object(filesystem, target: str, chunks: Iterable[bytes], streamed: bool = False) -> None:
+    """Write ``chunks`` as one object that appears complete or not at all.
+
+    A ``streamed`` object may break off, so it is renamed into place on object
+    stores as well.
+    """
+    from pyarrow import fs as pafs
+
+    local = isinstance(filesystem, pafs.LocalFileSystem)
+    folder = posixpath.dirname(target)
+    if local:
+        filesystem.create_dir(folder, recursive=True)
+    written = f"{folder}/{IN_PROGRESS_MARK}{uuid.uuid4().hex}" if local or streamed else target
+    with filesystem.open_output_stream(written) as out:
+        for chunk in chunks:
+            out.write(chunk)
+    if written != target:
+        filesystem.move(written, target)
+
+
 class ObjectWriter(DataSourceWriter):
-    def __init__(self, options):
+    def __init__(self, options, columns):
         self.root = options["root"]
         self.overwrite = options.get("overwrite", "false").lower() == "true"
+        self.copies = "uri" in columns
+
+    def put(self, filesystem, target: str, row) -> None:
+        if self.copies:
+            from epirank.sources.http import download
+
+            download(row["uri"], lambda chunks: put_object(filesystem, target, chunks, streamed=True))
+        else:
+            body = row["body"]
+            data = body if isinstance(body, (bytes, bytearray)) else ("" if body is None else body).encode("utf-8")
+            put_object(filesystem, target, [data])
 
     def write(self, iterator):
         from pyarrow import fs as pafs
 
         filesystem, base = _filesystem(self.root)
-        local = isinstance(filesystem, pafs.LocalFileSystem)
         written = skipped = 0
         seen = set()
         for row in iterator:
-            key, body = row["key"], row["body"]
+            key = row["key"]
             check_key(key)
             if key in seen:
                 raise ValueError(f"duplicate object key in one write: {key!r}")
             seen.add(key)
-            data = body if isinstance(body, (bytes, bytearray)) else ("" if body is None else body).encode("utf-8")
             target = f"{base}/{key}"
             if not self.overwrite and filesystem.get_file_info(target).type != pafs.FileType.NotFound:
                 skipped += 1
                 continue
-            folder = posixpath.dirname(target)
-            if local:
-                filesystem.create_dir(folder, recursive=True)
-                temp = f"{folder}/{IN_PROGRESS_MARK}{uuid.uuid4().hex}"
-                with filesystem.open_output_stream(temp) as out:
-                    out.write(data)
-                filesystem.move(temp, target)
-            else:
-                with filesystem.open_output_stream(target) as out:
-                    out.write(data)
+            self.put(filesystem, target, row)
             written += 1
         return WrittenObjects(written=written, skipped=skipped)
 
@@ -90,21 +110,15 @@ class ObjectWriter(DataSourceWriter):
         pass
 
 
-def write_objects(objects: DataFrame, root: str, overwrite: bool = False, keys_unique: bool = False) -> None:
-    """Write ``(key, body)`` rows as objects under ``root``.
+def spread_objects(rows: DataFrame, n: int | None = None) -> DataFrame:
+    """Deal rows over tasks by ``key``, in more tasks for more rows.  ``n`` is their
+    number, counted if it isn't given."""
+    n = rows.select("key").count() if n is None else n
+    return rows.repartition(n_tasks(rows.sparkSession, n), "key")
 
-    Unsafe keys fail the job.  Duplicate keys fail it too, since two rows for
-    one key would make the result depend on task timing: unless the caller
-    already produced one row per key and spread the rows (``keys_unique``, e.g.
-    before downloading large bodies), rows are hash-partitioned by key into
-    ``CONCURRENT_TASKS`` tasks, so that every copy of a key meets in one task,
-    which raises on the second copy.
-    """
-    spark = objects.sparkSession
-    register(spark)
-    rows = objects.select("key", "body")
-    if not keys_unique:
-        rows = rows.repartition(CONCURRENT_TASKS, "key")
+
+def _store(rows: DataFrame, root: str, overwrite: bool) -> None:
+    register(rows.sparkSession)
     (
         rows.write.format("epirank_objects")
         .option("root", root)
@@ -114,6 +128,25 @@ def write_objects(objects: DataFrame, root: str, overwrite: bool = False, keys_u
     )
 
 
+def write_objects(objects: DataFrame, root: str, overwrite: bool = False, keys_unique: bool = False) -> None:
+    """Write ``(key, body)`` rows as objects under ``root``.
+
+    Unsafe keys fail the job.  Duplicate keys fail it too, since two rows for
+    one key would make the result depend on task timing: unless the caller
+    already produced one row per key and spread the rows (``keys_unique``, e.g.
+    before downloading large bodies), rows are hash-partitioned by key, so that
+    every copy of a key meets in one task, which raises on the second copy.
+    """
+    rows = objects.select("key", "body")
+    _store(rows if keys_unique else spread_objects(rows), root, overwrite)
+
+
+def copy_objects(sources: DataFrame, root: str) -> None:
+    """Download each row's ``uri`` and store it unchanged under ``key``, in chunks;
+    existing objects stay.  Keys are checked as in ``write_objects``."""
+    _store(spread_objects(sources.select("key", "uri")), root, overwrite=False)
+
+
 def write_keyed_json(records: DataFrame, key_col: str, json_col: str, root: str, prefix: str) -> None:
     """Write each record as ``<prefix><key>.json`` holding its JSON text
     whole (unknown fields and nulls included), insert-if-absent."""

@@ -1,9 +1,56 @@
-"""Table writers: a partitioned Parquet dimension and a one-file CSV report."""
+"""Table writers: versioned Parquet tables and a one-file CSV report.
+
+A table is a folder with one sub-folder for each version and a small file that
+names the current one.  A write makes a new version beside the others and
+replaces that file last, in one step, so a write that fails or is killed leaves
+the earlier table readable, and so does one that is read at that time.  Versions
+no longer needed stay until whoever runs the jobs removes them.
+"""
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from epirank.session import new_work_dir
+from epirank.sinks.objects import put_object
+from epirank.sources.objects import _filesystem
+
+#: Names the folder of a table's current version.
+CURRENT = "_current"
+
+
+def write_table(df: DataFrame, path: str, by: str | None = None) -> None:
+    """Replace the table at ``path`` with ``df``, with one folder per ``by`` value if given."""
+    version = f"version-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    writer = df.write.partitionBy(by) if by else df.write
+    writer.parquet(f"{path}/{version}")
+    filesystem, base = _filesystem(path)
+    put_object(filesystem, f"{base}/{CURRENT}", [version.encode()])
+
+
+def current_version(path: str) -> str | None:
+    """The folder of the table's current version; None before the first write."""
+    from pyarrow import fs as pafs
+
+    filesystem, base = _filesystem(path)
+    if filesystem.get_file_info(f"{base}/{CURRENT}").type == pafs.FileType.NotFound:
+        return None
+    with filesystem.open_input_stream(f"{base}/{CURRENT}") as stream:
+        return f"{path}/{stream.read().decode()}"
+
+
+def read_written_table(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The current version of a table, or no rows before the first write.
+
+    The schema is given, not inferred: folder names such as ``region=007``
+    stay text, and a table without rows is read as such.
+    """
+    version = current_version(path)
+    return spark.read.schema(schema).parquet(version) if version else spark.createDataFrame([], schema)
+
 
 def write_partitioned_parquet(df: DataFrame, path: str, by: str) -> None:
     """Replace the table at ``path`` with ``df``, one folder per ``by`` value.
@@ -13,22 +60,13 @@ def write_partitioned_parquet(df: DataFrame, path: str, by: str) -> None:
     in its folder) instead of sending it all to one task; null and '' both
     land in the null partition.
     """
-    (
-        df.hint("rebalance", by)
-        .write.mode("overwrite")
-        .partitionBy(by)
-        .parquet(path)
-    )
+    write_table(df.hint("rebalance", by), path, by)
 
 
 def read_partitioned_parquet(spark: SparkSession, path: str, schema, columns=None) -> DataFrame:
     """Read a partitioned table, recovering the partition column; only the
-    requested columns are scanned.
-
-    The schema is given, not inferred: folder names such as ``region=007``
-    stay text, and a table without rows is read as such.
-    """
-    df = spark.read.schema(schema).parquet(path)
+    requested columns are scanned."""
+    df = read_written_table(spark, path, schema)
     return df.select(*columns) if columns else df
 
 
@@ -40,16 +78,22 @@ def write_single_csv(df: DataFrame, path: str) -> None:
     with commas or quotes are quoted (quotes doubled), nulls are empty fields
     and empty strings are ``""``.  Spaces around values are kept: the CSV
     writer would otherwise trim them and change names such as 'X '.
+
+    The file is written elsewhere and put in place in one step, so the earlier
+    report stays until the new one is complete.
     """
+    staged = new_work_dir(df.sparkSession, "csv")
     (
         df.coalesce(1)
-        .write.mode("overwrite")
-        .option("header", "true")
+        .write.option("header", "true")
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
-        .csv(path)
+        .csv(staged)
     )
+    lines = [r.line for r in read_text_lines(df.sparkSession, staged).orderBy("line_no").collect()]
+    filesystem, base = _filesystem(path)
+    put_object(filesystem, f"{base}/part-00000.csv", ["".join(f"{line}\n" for line in lines).encode()])
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:

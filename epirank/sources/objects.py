@@ -7,9 +7,8 @@ Two views of it exist:
   stored set is read: a Parquet scan, not millions of LIST calls;
 * the **live store**, which also has what the current run has written.  Jobs
   that write objects ask it for the keys they are about to write
-  (``ObjectStore.has``), in as many tasks as hold those keys.  A listing of whole
-  prefixes is read through the ``epirank_objects`` Python data source, one task
-  per prefix.
+  (``ObjectStore.has``), in as many tasks as hold those keys.  Whole prefixes are
+  listed folder by folder, each level of folders spread over tasks.
 
 Keys are ``/``-separated and compared byte-wise.  The store root is any URI
 ``pyarrow.fs`` understands (a local folder, ``file://``, ``s3://``, ``hdfs://``,
@@ -18,18 +17,20 @@ Keys are ``/``-separated and compared byte-wise.  The store root is any URI
 
 from __future__ import annotations
 
-import json
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource
 
 from epirank.functions.text import basename, starts_with_any
+from epirank.session import checkpoint_root, ship_package
 
+#: Objects or folders that one task works through, about, once every core has some.
+OBJECTS_PER_TASK = 100
 LISTING_SCHEMA = "key string, size bigint, last_modified timestamp"
 
 
@@ -83,73 +84,51 @@ def _filesystem(root: str):
     return filesystem, base.rstrip("/")
 
 
-class _PrefixPartition(InputPartition):
-    def __init__(self, prefix: str):
-        super().__init__(prefix)
-        self.prefix = prefix
-
-
-class _ListingReader(DataSourceReader):
-    def __init__(self, options):
-        self.root = options["root"]
-        self.prefixes = json.loads(options.get("prefixes", '[""]'))
+IN_PROGRESS_MARK = ".epirank-inprogress-"
 
-    def partitions(self):
-        # Nested prefixes would list the same keys twice; keep the outermost.
-        unique = sorted(set(self.prefixes))
-        kept = [p for p in unique if not any(p != q and p.startswith(q) for q in unique)]
-        return [_PrefixPartition(p) for p in kept]
 
-    def read(self, partition):
+def folder_entries(folders: DataFrame, root: str) -> DataFrame:
+    """What lies directly in each ``folder``: key, size, last_modified, is_folder."""
+    def entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs as pafs
 
-        filesystem, base = _filesystem(self.root)
-        prefix = partition.prefix
-        folder = posixpath.dirname(prefix) if not prefix.endswith("/") else prefix.rstrip("/")
-        start = f"{base}/{folder}" if folder else base
-        selector = pafs.FileSelector(start, recursive=True, allow_not_found=True)
-        for info in filesystem.get_file_info(selector):
-            if info.type != pafs.FileType.File:
-                continue
-            key = info.path[len(base) + 1 :]
-            if key.startswith(prefix) and not _is_in_progress(key):
-                yield (key, info.size, info.mtime)
+        filesystem, base = _filesystem(root)
+        for batch in batches:
+            for folder in batch["folder"]:
+                selector = pafs.FileSelector(f"{base}/{folder}".rstrip("/"), allow_not_found=True)
+                rows = [
+                    (info.path[len(base) + 1 :], info.size, info.mtime, info.type == pafs.FileType.Directory)
+                    for info in filesystem.get_file_info(selector)
+                ]
+                yield pd.DataFrame(rows, columns=["key", "size", "last_modified", "is_folder"])
 
-
-IN_PROGRESS_MARK = ".epirank-inprogress-"
-
-
-def _is_in_progress(key: str) -> bool:
-    return IN_PROGRESS_MARK in posixpath.basename(key)
+    return folders.mapInPandas(entries, f"{LISTING_SCHEMA}, is_folder boolean")
 
 
 class ObjectStoreSource(DataSource):
-    """``spark.read.format('epirank_objects')``: list a store root.
+    """``df.write.format('epirank_objects')``: store rows as objects.
 
-    Options: ``root`` (store URI), ``prefixes`` (JSON list of key prefixes).
-    Writing with this format stores each ``(key, body)`` row as one object;
-    see ``epirank.sinks.objects``.
+    Option: ``root`` (store URI).  Each ``(key, body)`` row becomes one object,
+    and so does the file behind each ``(key, uri)`` row; see
+    ``epirank.sinks.objects``.
     """
 
     @classmethod
     def name(cls):
         return "epirank_objects"
 
-    def schema(self):
-        return LISTING_SCHEMA
-
-    def reader(self, schema):
-        return _ListingReader(self.options)
-
     def writer(self, schema, overwrite):
         from epirank.sinks.objects import ObjectWriter
 
-        return ObjectWriter(self.options)
+        return ObjectWriter(self.options, schema.fieldNames())
 
 
-def register(spark: SparkSession) -> None:
-    from epirank.session import ship_package
+def n_tasks(spark: SparkSession, n: int) -> int:
+    """Tasks for ``n`` objects or folders: every core, and more tasks for more objects."""
+    return max(1, min(n, max(spark.sparkContext.defaultParallelism, -(-n // OBJECTS_PER_TASK))))
+
 
+def register(spark: SparkSession) -> None:
     ship_package(spark)
     spark.dataSource.register(ObjectStoreSource)
 
@@ -161,22 +140,30 @@ class ObjectStore:
         self.root = root.rstrip("/")
 
     def keys(self, spark: SparkSession, prefixes: Sequence[str]) -> DataFrame:
-        """Live listing of keys under the prefixes: key, size, last_modified."""
-        if not prefixes:
-            return spark.createDataFrame([], LISTING_SCHEMA)
-        register(spark)
-        return (
-            spark.read.format("epirank_objects")
-            .option("root", self.root)
-            .option("prefixes", json.dumps(list(prefixes)))
-            .load()
-        )
+        """Live listing of keys under the prefixes: key, size, last_modified.
+
+        Every level of folders is one job, so a large prefix is listed by as many
+        tasks as it has folders.
+        """
+        ship_package(spark)
+        checkpoint_root(spark)
+        found = spark.createDataFrame([], LISTING_SCHEMA)
+        # A prefix may end within a name; nested ones would list keys twice.
+        starts = {posixpath.dirname(prefix) for prefix in prefixes}
+        outermost = [(s,) for s in starts if not any(s != other and s.startswith(f"{other}/" if other else "") for other in starts)]
+        level = spark.createDataFrame(outermost, "folder string")
+        while n := level.count():
+            entries = folder_entries(level.repartition(n_tasks(spark, n)), self.root).checkpoint(eager=True)
+            files = entries.where(~F.col("is_folder") & starts_with_any("key", list(prefixes)))
+            found = found.union(files.where(~F.contains(basename("key"), F.lit(IN_PROGRESS_MARK))).drop("is_folder"))
+            inside = F.concat("key", F.lit("/"))
+            leads = F.exists(F.array(*map(F.lit, prefixes)), lambda prefix: inside.startswith(prefix) | prefix.startswith(inside))
+            level = entries.where("is_folder").where(leads).select(F.col("key").alias("folder"))
+        return found
 
     def has(self, spark: SparkSession, key: str) -> Column:
         """Whether an object is stored under the key in column ``key``.  Only these
         keys are looked up, where their rows are; a null key has no object."""
-        from epirank.session import ship_package
-
         ship_package(spark)
         root = self.root
 
@@ -198,6 +185,12 @@ class ObjectStore:
 
         write_objects(objects, self.root, overwrite=overwrite, keys_unique=keys_unique)
 
+    def copy(self, sources: DataFrame) -> None:
+        """Store the file behind each ``(key, uri)`` row (see sinks.objects)."""
+        from epirank.sinks.objects import copy_objects
+
+        copy_objects(sources, self.root)
+
     def path_of(self, key: str) -> str:
         return f"{self.root}/{key}"
 

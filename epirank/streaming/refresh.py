@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from epirank.plans.records import ingest_country_records, scan_json_records
 from epirank.plans.reports import RAW_COLUMNS, raw_rate_report
 from epirank.session import new_work_dir
+from epirank.sinks.tables import read_written_table, write_table
 from epirank.sources.objects import ObjectStore
 from epirank.sources.series import DEFAULT_SERIES_FILE
 from epirank.sources.tables import Tables
@@ -29,7 +30,7 @@ REPORT_SCHEMA = "rank int, country string, region string, population bigint, tot
 
 
 def write_ranked_report(report: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with the ordered report as one file with a rank.
+    """Replace the table at ``path`` with the ordered report as one file with a rank.
 
     ``report`` is a top-k result: one partition already in rank order, so
     numbering rows in arrival order inside that partition gives the rank.
@@ -38,14 +39,12 @@ def write_ranked_report(report: DataFrame, path: str) -> None:
 
     order = Window.orderBy(F.monotonically_increasing_id())
     ranked = report.coalesce(1).withColumn("rank", F.row_number().over(order).cast("int"))
-    ranked.select("rank", *RAW_COLUMNS).coalesce(1).write.mode("overwrite").parquet(path)
+    write_table(ranked.select("rank", *RAW_COLUMNS).coalesce(1), path)
 
 
 def read_ranked_report(spark: SparkSession, path: str) -> DataFrame:
     """The last written report in rank order, or no rows if none was written."""
-    from epirank.streaming.ingest import read_or_empty
-
-    return read_or_empty(spark, path, REPORT_SCHEMA).orderBy("rank").select(*RAW_COLUMNS)
+    return read_written_table(spark, path, REPORT_SCHEMA).orderBy("rank").select(*RAW_COLUMNS)
 
 
 def refresh_on_arrival(

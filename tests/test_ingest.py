@@ -16,7 +16,8 @@ from epirank.operators.aggregates import sync_counts
 from epirank.operators.filters import filter_manifest
 from epirank.plans.daily import scheduled_ingest
 from epirank.plans.records import ingest_country_records, plan_record_landing, scan_json_records
-from epirank.plans.sync import http_fetcher, plan_series_sync, sync_history_counts, sync_series_files
+from epirank.plans.sync import plan_series_sync, sync_history_counts, sync_series_files
+from epirank.sources.http import fetch_uris
 from epirank.sinks.objects import write_objects
 from epirank.sources.listing import entries_of_latest_run
 from epirank.sources.objects import ObjectStore, stored_names
@@ -71,14 +72,14 @@ def test_sync_copies_only_new_names(spark, sync_setup):
     counts = sync_counts(filter_manifest(listing), stored_names(stored, "landing/series/")).first()
     assert (counts.source_files, counts.new_files) == (3, 1)
 
-    written = sync_series_files(spark, listing, inventory, store, http_fetcher())
+    written = sync_series_files(spark, listing, inventory, store)
     assert [(r.name, r.key, r.first_snapshot_id) for r in written.collect()] == [("c.csv", "landing/series/c.csv", 1)]
     assert read_file(f"{root}/landing/series/c.csv") == "new content of c.csv\n"
     assert read_file(f"{root}/landing/series/a.csv") == "old content of landing/series/a.csv\n"
     assert os.path.exists(f"{root}/landing/series/gone.csv")
     assert not os.path.exists(f"{root}/landing/series/b.csv")
 
-    rerun = sync_series_files(spark, listing, inventory, store, http_fetcher())
+    rerun = sync_series_files(spark, listing, inventory, store)
     assert rerun.count() == 0
     stored = inventory.select("key").unionByName(store.keys(spark, ["landing/series/"]).select("key"))
     counts = sync_counts(filter_manifest(listing), stored_names(stored, "landing/series/")).first()
@@ -110,7 +111,7 @@ def test_sync_resumes_after_failed_downloads(spark, scratch):
     inventory = inventory_of(spark, [])
 
     def failing(plan):
-        fetched = http_fetcher()(plan)
+        fetched = fetch_uris(plan, "download_url")
         return fetched.select(
             "key",
             F.when(F.col("key").endswith("7.csv"), F.raise_error(F.lit("download failed"))).otherwise(F.col("body")).alias("body"),
@@ -121,7 +122,7 @@ def test_sync_resumes_after_failed_downloads(spark, scratch):
     partial = {r.key for r in store.keys(spark, ["landing/series/"]).collect()}
     assert "landing/series/f7.csv" not in partial
     for _ in range(3):
-        if sync_series_files(spark, listing, inventory, store, http_fetcher()).count() == 0:
+        if sync_series_files(spark, listing, inventory, store).count() == 0:
             break
     final = {r.key for r in store.keys(spark, ["landing/series/"]).collect()}
     assert final == {f"landing/series/{n}" for n in names}
@@ -216,9 +217,9 @@ def test_list_objects_prefix_rules(spark, scratch):
 def test_scheduled_ingest_syncs_before_landing(spark, sync_setup):
     listing, inventory, store, root = sync_setup
     fetches = fetches_of(spark, json.dumps([{"cca3": "QQQ", "population": 1, "name": {"common": "Q"}}]))
-    added = {(r.key, r.kind) for r in scheduled_ingest(spark, listing, fetches, inventory, store, http_fetcher()).collect()}
+    added = {(r.key, r.kind) for r in scheduled_ingest(spark, listing, fetches, inventory, store).collect()}
     assert added == {("landing/series/c.csv", "series"), ("landing/records/QQQ.json", "record")}
-    assert scheduled_ingest(spark, listing, fetches, inventory, store, http_fetcher()).count() == 0
+    assert scheduled_ingest(spark, listing, fetches, inventory, store).count() == 0
 
 
 def test_failed_sync_lands_no_records(spark, scratch):
@@ -241,7 +242,6 @@ def test_latest_listing_run(spark, scratch):
 
 
 def test_fetch_returns_bytes_unchanged_and_aborts_on_failure(spark, scratch):
-    from epirank.sources.http import fetch_uris
 
     payload = "line one\nÍsla, \"quoted\"\r\n".encode("utf-8")
     with open(f"{scratch}/ok.csv", "wb") as f:
@@ -255,7 +255,7 @@ def test_fetch_returns_bytes_unchanged_and_aborts_on_failure(spark, scratch):
 
 def test_daily_run_rerun_and_failure_keep_tables(spark, sync_setup, scratch):
     from epirank.plans.daily import daily_batch_run
-    from epirank.sinks.tables import read_text_lines
+    from epirank.sinks.tables import read_text_lines, read_written_table
 
     listing, inventory, store, root = sync_setup
     files = spark.createDataFrame(
@@ -272,12 +272,12 @@ def test_daily_run_rerun_and_failure_keep_tables(spark, sync_setup, scratch):
     def run(fetch):
         return daily_batch_run(spark, listing, fetches, inventory, rows, files, store, dim_path, report_path, fetch)
 
-    first = [tuple(r) for r in run(http_fetcher()).collect()]
+    first = [tuple(r) for r in run(None).collect()]
     assert first == [("Qland", "R", 48, 12, 25.0)]
     keys_after_first = {r.key for r in store.keys(spark, ["landing/"]).collect()}
     report_text = [tuple(r) for r in read_text_lines(spark, report_path).collect()]
 
-    assert [tuple(r) for r in run(http_fetcher()).collect()] == first
+    assert [tuple(r) for r in run(None).collect()] == first
     assert {r.key for r in store.keys(spark, ["landing/"]).collect()} == keys_after_first
 
     broken_listing = listing_rows(spark, f"{scratch}/nowhere", [("new.csv", "file")], snapshot_id=2, day=2)
@@ -289,7 +289,7 @@ def test_daily_run_rerun_and_failure_keep_tables(spark, sync_setup, scratch):
         daily_batch_run(spark, listing.unionByName(broken_listing), fetches, inventory, rows, files, store,
                         dim_path, report_path, broken)
     assert [tuple(r) for r in read_text_lines(spark, report_path).collect()] == report_text
-    assert spark.read.parquet(dim_path).count() == 1
+    assert read_written_table(spark, dim_path, "country string, region string").count() == 1
 
 
 def test_interrupted_write_is_invisible_and_retry_completes(spark, scratch):

@@ -11,7 +11,6 @@ import pytest
 from epirank.plans import quality, reports, series_table
 from epirank.plans.daily import ingest_from_sources, landed_file_rate_report
 from epirank.plans.records import landed_record_coverage
-from epirank.sinks.objects import CONCURRENT_TASKS
 from epirank.sources.objects import ObjectStore, arrow_uri
 from epirank.plans.sync import sync_series_files
 
@@ -175,17 +174,17 @@ def test_ingest_from_sources(spark, tmp_path):
 
 def test_downloads_run_in_many_tasks(spark, tmp_path):
     listing = spark.createDataFrame(
-        [(1, dt.datetime(2024, 1, 1), f"{i}.csv", "file", "", "") for i in range(50)],
+        [(1, dt.datetime(2024, 1, 1), f"{i}.csv", "file", "", "") for i in range(3000)],
         "snapshot_id long, listed_at timestamp, name string, type string, sha string, download_url string",
     )
     seen = []
 
     def fetch(plan):
         seen.append(plan.rdd.getNumPartitions())
-        return plan.selectExpr("key", "name AS body")
+        return plan.selectExpr("key", "name AS body").where("name = '7.csv'")
 
     sync_series_files(spark, listing, spark.createDataFrame([], "key string"), ObjectStore(str(tmp_path)), fetch)
-    assert seen == [CONCURRENT_TASKS]
+    assert seen == [30]
 
 
 def test_spark_s3_roots_are_known_to_arrow():
