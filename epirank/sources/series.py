@@ -13,7 +13,7 @@ line table is never shuffled to find its header.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 ENTITY_LABELS = 4
@@ -135,26 +135,80 @@ def _unquote(field):
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def read_series_csv(spark, path: str):
+def _continued_lines(lines: DataFrame) -> DataFrame:
+    """Lines of records that span several: file_name, row_id, record (its first
+    line's row_id).
+
+    A record goes on where a quote stays open, so it begins and ends with the
+    lines whose quotes are odd in number.  Only those lines are numbered: within
+    their split of the file first, then by how many the splits before hold.
+    """
+    odd = lines.where((F.length("line") - F.length(F.replace("line", F.lit('"'), F.lit("")))) % 2 == 1)
+    split = Window.partitionBy("file_name", "split")
+    earlier = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    before = odd.groupBy("file_name", "split").agg(F.count("*").alias("n")).select(
+        "file_name", "split", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")
+    )
+    numbered = odd.select("file_name", "split", "row_id", F.row_number().over(split.orderBy("row_id")).alias("i")).join(
+        before, ["file_name", "split"]
+    )
+    # The first opens a record, the second closes it, and so on.
+    spans = numbered.groupBy("file_name", F.shiftright(F.col("before") + F.col("i") - 1, 1).alias("pair")).agg(
+        F.min(F.struct("row_id", "split")).alias("opens"), F.max(F.struct("row_id", "split")).alias("closes"), F.count("*").alias("n")
+    ).select("file_name", "opens", F.when(F.col("n") == 2, F.col("closes")).alias("closes"))
+    here = spans.where("opens.split = closes.split").select(
+        "file_name", F.col("opens.row_id").alias("record"), F.expr("explode(sequence(opens.row_id, closes.row_id))").alias("row_id")
+    )
+    # Few records cross into another split: at most one for each.
+    bounds = lines.groupBy("file_name", "split").agg(F.min("row_id").alias("first"), F.max("row_id").alias("last"))
+    across = (
+        spans.where("closes is null or opens.split != closes.split").join(bounds, "file_name")
+        .where("split >= opens.split and (closes is null or split <= closes.split)")
+        .select("file_name", F.col("opens.row_id").alias("record"), F.explode(F.sequence(
+            F.greatest("first", "opens.row_id"), F.least("last", "closes.row_id")
+        )).alias("row_id"))
+    )
+    return here.unionByName(across)
+
+
+def csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """Records of one or more CSV files, read in parallel splits: file_name,
+    row_id (ascending in file order), line.
+
+    Line breaks in double quotes belong to their field; a quote doesn't occur in a
+    field without quotes.  Files whose quotes all close on their own line are
+    not shuffled.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        F.monotonically_increasing_id().alias("row_id"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("value").alias("line"),
+    )
+    continued = _continued_lines(lines).checkpoint(eager=True)
+    if not continued.isEmpty():
+        marked = lines.join(continued, ["file_name", "row_id"], "left")
+        text = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("row_id", "line"))), lambda part: part["line"]), "\n")
+        spanning = marked.where("record is not null").groupBy("file_name", F.col("record").alias("row_id")).agg(text.alias("line"))
+        lines = marked.where("record is null").select("file_name", "row_id", "line").unionByName(spanning)
+    return lines.select("file_name", "row_id", F.regexp_replace("line", r"\r\z", "").alias("line")).where("line != ''")
+
+
+def read_series_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Read wide time-series CSV files into the line form.
 
     Returns ``(series_rows, series_files)``: one row per data line (row_id
     ascending in line order, province, country, lat, lon and the remaining
     cells, each cell exactly as written, extra or missing cells kept as they
     are) and one header row per file.  Fields may be double-quoted with
-    doubled quotes inside; records must not span lines.
+    doubled quotes and line breaks inside.
 
-    A pattern takes one field after the other, so a file is read as plain text
-    in parallel splits; the header of each file is
-    its first line (smallest row id), found with a per-file ``min_by`` and
+    A pattern takes one field after the other; the header of each file is
+    its first record (smallest row id), found with a per-file ``min_by`` and
     joined back as one row per file.
     """
-    raw = spark.read.text(path).select(
-        F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name"),
-        F.monotonically_increasing_id().alias("row_id"),
-        F.regexp_replace("value", "\r$", "").alias("line"),
-    )
-    fields = raw.where(F.col("line") != "").select(
+    raw = csv_records(spark, path)
+    fields = raw.select(
         "file_name", "row_id", F.transform(
             F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(_NEXT_FIELD), 1), _unquote
         ).alias("fields")
@@ -178,23 +232,15 @@ def read_series_csv(spark, path: str):
     return series_rows, series_files
 
 
-def read_latest_column(spark, path: str) -> DataFrame:
+def read_latest_column(spark: SparkSession, path: str) -> DataFrame:
     """Country and last day's cell of every line of one wide CSV file:
     country, latest.
 
-    Spark's CSV parser takes the file's width from its header: a short line has
-    no last cell and cells beyond the header are ignored.  Fields may hold
-    commas, quotes and line breaks; empty ones are null.
+    The header gives the file's width: a short line has no last cell and cells
+    beyond the header are ignored.  Fields may hold commas, quotes and line
+    breaks; empty ones are null.
     """
-    lines = (
-        spark.read.option("header", "true")
-        .option("multiLine", "true")
-        .option("lineSep", "\n")
-        .option("escape", '"')
-        .option("maxColumns", 1 << 17)
-        .csv(path)
-    )
-    width = len(lines.columns)
-    numbered = lines.toDF(*[f"field{i}" for i in range(width)])
-    latest = F.col(f"field{width - 1}") if width > ENTITY_LABELS else F.lit(None).cast("string")
-    return numbered.select(F.col("field1").alias("country"), latest.alias("latest"))
+    rows, files = read_series_csv(spark, path)
+    header = files.first()["header"]  # one file, one row
+    cell = F.get("cells", F.lit(len(header) - ENTITY_LABELS - 1)) if len(header) > ENTITY_LABELS else F.lit(None).cast("string")
+    return rows.select(F.nullif("country", F.lit("")).alias("country"), F.nullif(cell, F.lit("")).alias("latest"))
