@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from epirank.functions.json import is_json_object
 from epirank.operators.filters import filter_denominator, filter_not_null, require_key
-from epirank.session import new_work_dir
+from epirank.session import keep_last_of_repeated_keys, new_work_dir
 from epirank.sinks.tables import read_written_table, write_table
 from epirank.sources.payloads import (
     classify_fetches,
@@ -127,71 +126,67 @@ def run_quarantine_bad_fetches(spark: SparkSession, tables_dir: str, quarantine_
 
 # ------------------------------------------------------------ schema walk
 
-_FIELD_KINDS = T.ArrayType(
-    T.StructType([T.StructField("path", T.StringType()), T.StructField("kinds", T.ArrayType(T.StringType()))])
-)
+_NODES = "array<struct<path: string, value: variant>>"
+
+
+def _kind(value: Column) -> Column:
+    """The JSON kind of a variant.  Integers too long for 64 bits are decimals
+    without a fraction; shorter ones had a fraction or an exponent in the text."""
+    name = F.schema_of_variant(value)
+    digits = F.regexp_extract(name, r"^DECIMAL\((\d+),0\)$", 1).try_cast("int")
+    return (
+        F.when(name.startswith("OBJECT"), "object").when(name.startswith("ARRAY"), "array")
+        .when(name == "STRING", "string").when(name == "BOOLEAN", "boolean").when(name == "VOID", "null")
+        .when((name == "BIGINT") | (digits > 18), "integer").otherwise("number")
+    )
+
 
+def _children(node: Column) -> Column:
+    """The fields of an object or the elements of an array, with their paths."""
+    path, value = node["path"], node["value"]
+    prefix = F.when(path == "", "").otherwise(F.concat(path, F.lit(".")))
+    fields = F.transform(F.map_entries(value.try_cast("map<string, variant>")), lambda field: F.struct(
+        F.concat(prefix, field["key"]).alias("path"), field["value"].alias("value")
+    ))
+    items = F.transform(value.try_cast("array<variant>"), lambda item: F.struct(
+        F.concat(path, F.lit("[]")).alias("path"), item.alias("value")
+    ))
+    return F.coalesce(fields, items, F.array().cast(_NODES))
 
-def _kind(value) -> str:
-    if value is None:
-        return "null"
-    if isinstance(value, bool):
-        return "boolean"
-    if isinstance(value, int):
-        return "integer"
-    if isinstance(value, float):
-        return "number"
-    if isinstance(value, str):
-        return "string"
-    if isinstance(value, list):
-        return "array"
-    return "object"
-
-
-def _walk(value, path: str, out: dict) -> None:
-    if isinstance(value, dict):
-        for key, child in value.items():
-            child_path = f"{path}.{key}" if path else key
-            out.setdefault(child_path, set()).add(_kind(child))
-            _walk(child, child_path, out)
-    elif isinstance(value, list):
-        item_path = f"{path}[]"
-        for child in value:
-            out.setdefault(item_path, set()).add(_kind(child))
-            _walk(child, item_path, out)
-
-
-def _field_kinds(elements):
-    import json
-
-    import pandas as pd
-
-    result = []
-    for text in elements:
-        paths: dict = {}
-        if text is not None:
-            _walk(json.loads(text), "", paths)
-        result.append([{"path": p, "kinds": sorted(k)} for p, k in paths.items()])
-    return pd.Series(result)
+
+def _paths_and_kinds(text: Column) -> Column:
+    """Every path of a JSON object with each kind found there, as ``path newline kind``.
+
+    One step for each level of nesting, of which a text has no more than opening brackets.
+    """
+    root = F.array(F.struct(F.lit("").alias("path"), F.try_parse_json(text).alias("value"))).cast(_NODES)
+    levels = F.sequence(F.lit(1), F.length(text) - F.length(F.translate(text, "{[", "")))
+
+    def descend(state: Column, _: Column) -> Column:
+        nodes = F.flatten(F.transform(state["nodes"], _children))
+        named = F.transform(nodes, lambda node: F.concat_ws("\n", node["path"], _kind(node["value"])))
+        return F.struct(F.array_union(state["found"], named).alias("found"), nodes.alias("nodes"))
+
+    start = F.struct(F.array().cast("array<string>").alias("found"), root.alias("nodes"))
+    return F.aggregate(levels, start, descend, lambda state: state["found"])
 
 
 def infer_record_schema(fetches: DataFrame) -> DataFrame:
     """Field paths seen in any object of any valid response, with the kind of
     their non-null values and how many objects carry them.
 
-    Each object's paths are found by a small vectorised Python walker (the
-    JSON tree shape is not expressible with built-in functions); counting and
-    merging kinds across objects is an ordinary Spark aggregate.
+    Each object's paths are found where it is parsed; what is shuffled is one
+    partial count for each path and task.
     """
-    from epirank.session import ship_package
-
-    ship_package(fetches.sparkSession)
-    field_kinds = F.pandas_udf(_field_kinds, _FIELD_KINDS)
+    keep_last_of_repeated_keys(fetches.sparkSession)
     elements = explode_json_array(valid_fetches(fetches)).select("element").where(is_json_object("element"))
-    paths = elements.select(F.explode(field_kinds("element")).alias("f")).select("f.path", "f.kinds")
-    merged = paths.groupBy("path").agg(
-        F.count(F.lit(1)).alias("present"),
-        F.array_distinct(F.flatten(F.collect_set("kinds"))).alias("kinds"),
+    found = elements.select(_paths_and_kinds(F.col("element")).alias("found"))
+    path = lambda name: F.regexp_replace(name, r"\n[a-z]+\z", "")
+    # An object counts once for each path, whatever kinds it has there.
+    marks = F.concat("found", F.array_distinct(F.transform("found", lambda name: F.concat(path(name), F.lit("\npresent")))))
+    merged = found.select(F.explode(marks).alias("mark")).groupBy(path(F.col("mark")).alias("path")).agg(
+        F.count_if(F.col("mark").endswith("\npresent")).alias("present"),
+        F.array_remove(F.collect_set(F.substring_index("mark", "\n", -1)), "present").alias("kinds"),
     )
     non_null = F.array_remove("kinds", "null")
     numeric = F.array_except(non_null, F.array(F.lit("integer"), F.lit("number")))

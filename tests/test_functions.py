@@ -8,6 +8,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 
 from epirank.session import keep_last_of_repeated_keys
@@ -207,3 +208,19 @@ def test_response_reasons(spark):
     )
     got = {r.fetch_id: r.reason for r in quarantine_bad_fetches(df).collect()}
     assert got == {i: reason for i, _, _, reason in bodies if reason is not None}
+
+
+def test_schema_of_nested_and_mixed_objects(spark):
+    from epirank.plans.responses import infer_record_schema
+
+    texts = [
+        '{"a":1,"b":{"c":[1,2.5,null],"c":[{"d":"x"},{"d":null},[]]},"e":null,"f":12345678901234567890123}',
+        '{"a":1.0,"b":[],"e":null,"g.h":true,"f":7,"i\\nj":{}}', '"not an object"',
+    ]
+    rows = [(1, 200, f"[{','.join(texts)}]"), (2, 200, "[]"), (3, 500, '[{"z":1}]')]
+    fetches = spark.createDataFrame(rows, "fetch_id long, http_status int, body string").withColumn("fetched_at", F.current_timestamp())
+    got = {r.field_path: (r.json_type, r.present) for r in infer_record_schema(fetches).collect()}
+    assert got == {
+        "a": ("number", 2), "b": ("mixed", 2), "b.c": ("array", 1), "b.c[]": ("mixed", 1), "b.c[].d": ("string", 1),
+        "e": ("null", 2), "f": ("integer", 2), "g.h": ("boolean", 1), "i\nj": ("object", 1),
+    }
