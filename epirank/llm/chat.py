@@ -24,7 +24,7 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epirank.llm.common import saved
+from epirank.llm.common import running_starts, saved
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 #: Strings that a chat tokenizer may read as control tokens; none may occur inside a turn.
@@ -118,20 +118,15 @@ def format_reply_trees(messages: DataFrame, per_tree: int = 1) -> DataFrame:
         .groupBy("tree_id", "leaf").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
     )
 
-    def add(so_far: Column, turn: Column) -> Column:
-        start = so_far["at"] + F.length(turn["head"])
-        end = start + F.length(turn["body"])
-        span = F.array(F.struct(start.alias("start"), end.alias("end")))
-        return F.struct(
-            (end + len(END)).alias("at"),
-            F.when(turn["learned"], F.concat(so_far["loss"], span)).otherwise(so_far["loss"]).alias("loss"),
-        )
-
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("loss"))
+    lengths = F.transform("turns", lambda t: F.length(t["head"]) + F.length(t["body"]) + len(END))
+    spans = F.zip_with("turns", running_starts(lengths), lambda t, before: F.when(t["learned"], F.struct(
+        (before + F.length(t["head"])).cast("int").alias("start"),
+        (before + F.length(t["head"]) + F.length(t["body"])).cast("int").alias("end"),
+    )))
     return turns.select(
         "tree_id", "leaf",
         F.array_join(F.transform("turns", lambda t: F.concat(t["head"], t["body"], F.lit(END))), "").alias("formatted"),
-        F.aggregate("turns", nothing, add, lambda x: x["loss"]).alias("loss"),
+        F.array_compact(spans).alias("loss"),
     )
 
 

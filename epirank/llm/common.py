@@ -3,6 +3,7 @@
 * ``saved`` cuts lineage with a written table in the shared work folder.
 * ``python_ready`` prepares a session for operators with Python tasks.
 * ``connected_components`` labels the parts of a graph of links.
+* ``running_starts`` places the parts of a text from their lengths.
 * ``into_cells`` deals the rows of each key into cells of bounded size, such
   that any two rows of a key meet in exactly one cell.
 """
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 
 from epirank.session import new_work_dir, ship_package
 
+#: Elements whose running sums are taken together.
+BLOCK = 256
 #: Rows sent to a Python task at once.  Documents can be long, so few at a time.
 ARROW_ROWS = 256
 
@@ -78,6 +81,30 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
         )
 
 
+def running_starts(lengths: Column) -> Column:
+    """For each element of an array the sum of those before it.
+
+    Appending to an array copies it, so sums are taken in blocks first and the
+    blocks placed after: time stays nearly in proportion to the array's size.
+    """
+    def sums(parts: Column, length) -> Column:
+        start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<long>").alias("starts"))
+        return F.aggregate(parts, start, lambda so_far, part: F.struct(
+            (so_far["at"] + length(part)).alias("at"), F.concat(so_far["starts"], F.array(so_far["at"])).alias("starts")
+        ))
+
+    blocks = F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(lengths) - 1) / BLOCK).cast("int")),
+        lambda block: sums(F.slice(lengths, block * BLOCK + 1, BLOCK), lambda n: n),
+    )
+    # The lambda names the blocks, which are then summed once.
+    placed = F.transform(F.array(blocks), lambda known: F.flatten(F.zip_with(
+        known, sums(known, lambda block: block["at"])["starts"],
+        lambda block, before: F.transform(block["starts"], lambda start: start + before),
+    )))
+    return F.when(F.size(lengths) > 0, placed[0]).otherwise(F.array().cast("array<long>"))
+
+
 def into_cells(rows: DataFrame, keys: list[str], spread_by: Column, cell_rows: int) -> DataFrame:
     """Deal rows that share ``keys`` into cells of about ``cell_rows`` rows.
 

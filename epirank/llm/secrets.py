@@ -12,7 +12,9 @@ number of documents, outside the rules' spans.  Everything is column
 expressions, evaluated where the text is.
 
 Positions count code points; ends are exclusive.  A model span that overlaps a
-rule's span is dropped.
+rule's span is dropped: spans of the first rule are masked in the text before
+strings are judged, and the others lie within one string.  Time stays nearly in
+proportion to the text, however many secrets it holds.
 
 Odd input: a null or empty text has no spans.  Repeated rows and other columns
 change nothing.
@@ -25,6 +27,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epirank.llm.common import running_starts
 from epirank.sources.tables import read_table
 
 #: Kind, pattern, the group whose length counts, and the least length.
@@ -39,7 +42,11 @@ KINDS = (*(kind for kind, *_ in RULES), RANDOM)
 FIRST, N_CHARS = ord("+"), ord("z") - ord("+") + 2
 #: For how many observations the overall frequency of a character counts.
 LEAN = 10.0
-CANDIDATE = r"([A-Za-z0-9+/_=-]{20,}+)"
+#: Stands for each character of a masked span.
+MASK = "\uffff"
+CANDIDATE = rf"([A-Za-z0-9+/_=\-{MASK}]{{20,}}+)"
+#: A string with a masked character or a match of the later rules holds a rule's span.
+RULED = rf"{MASK}|AKIA[A-Z0-9]{{14}}|[0-9a-f]{{16}}"
 #: Identifiers to learn from are shorter than candidates, so that no secret teaches what is ordinary.
 IDENTIFIER = r"(?<![A-Za-z0-9+/_=-])([A-Za-z0-9+/_=-]{2,19}+)(?![A-Za-z0-9+/_=-])"
 
@@ -50,26 +57,33 @@ def matches(text: Column, pattern: str, group: int) -> Column:
     Splitting at the pattern gives what lies between the matches; adding up
     both lengths gives their places.
     """
+    match = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    lengths = F.zip_with(F.split(text, pattern), match, lambda between, m: F.struct(
+        F.length(between).alias("between"), F.coalesce(F.length(m), F.lit(0)).alias("match")
+    ))
+    # The lambda names the lengths, which are then found once.
+    spans = F.transform(F.array(lengths), lambda parts: F.zip_with(
+        parts, running_starts(F.transform(parts, lambda p: p["between"] + p["match"])),
+        lambda p, before: F.struct((before + p["between"]).cast("int").alias("start"), (before + p["between"] + p["match"]).cast("int").alias("end")),
+    ))[0]
+    found = F.zip_with(
+        F.filter(spans, lambda s: s["end"] > s["start"]), F.regexp_extract_all(text, F.lit(pattern), F.lit(group)),
+        lambda span, value: F.struct(span["start"].alias("start"), span["end"].alias("end"), value.alias("value")),
+    )
+    return F.when(text.rlike(pattern), found).otherwise(F.array().cast("array<struct<start:int,end:int,value:string>>"))
+
+
+def masked(text: Column, pattern: str, group: int, least: int) -> Column:
+    """The text with every character of the rule's spans replaced by ``MASK``."""
     parts = F.arrays_zip(
         F.split(text, pattern).alias("between"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"),
     )
-    none = "array<struct<start:int,end:int,value:string>>"
-
-    def add(so_far: Column, part: Column) -> Column:
-        start = so_far["at"] + F.length(part["between"])
-        end = start + F.length(part["match"])
-        span = F.array(F.struct(start.alias("start"), end.alias("end"), part["value"].alias("value")))
-        return F.struct(
-            F.coalesce(end, start).alias("at"),
-            F.when(end.isNull(), so_far["found"]).otherwise(F.concat(so_far["found"], span)).alias("found"),
-        )
-
-    found = F.aggregate(
-        parts, F.struct(F.lit(0).alias("at"), F.array().cast(none).alias("found")), add, lambda x: x["found"]
-    )
-    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(none))
+    hidden = F.transform(parts, lambda p: F.concat(p["between"], F.coalesce(
+        F.when(F.length(p["value"]) >= least, F.repeat(F.lit(MASK), F.length(p["match"]))), p["match"], F.lit("")
+    )))
+    return F.when(text.rlike(pattern), F.array_join(hidden, "")).otherwise(text)
 
 
 def as_spans(found: Column, kind: str) -> Column:
@@ -143,14 +157,11 @@ def find_secrets(documents: DataFrame, min_ratio: float = 20.0, sample_rows: int
 
     def is_random(m: Column) -> Column:
         score = F.aggregate(pairs_of(m["value"]), F.lit(0.0), lambda total, pair: total + F.get(ratios, pair))
-        return score >= min_ratio
+        return ~m["value"].rlike(RULED) & (score >= min_ratio)
 
-    ruled = documents.select("doc_id", "text", rules.alias("ruled"))
-    judged = F.filter(matches(text, CANDIDATE, 1), is_random)
-    apart = F.filter(as_spans(judged, RANDOM), lambda m: ~F.exists(
-        "ruled", lambda r: (r["start"] < m["end"]) & (m["start"] < r["end"])
-    ))
-    return ruled.select("doc_id", F.array_sort(F.concat("ruled", apart)).alias("spans"))
+    hidden = documents.select("doc_id", rules.alias("ruled"), masked(text, *RULES[0][1:]).alias("hidden"))
+    judged = F.filter(matches(F.col("hidden"), CANDIDATE, 1), is_random)
+    return hidden.select("doc_id", F.array_sort(F.concat("ruled", as_spans(judged, RANDOM))).alias("spans"))
 
 
 def run_find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
