@@ -7,9 +7,10 @@ distance decides whether the item occurs there within its budget.
 
 Both sides are compared in lower case with white space runs as one space.
 
-Odd input: a null or blank text holds nothing.  A null or blank item, or one
-below ``min_chars`` characters, is not searched for, since it would match by
-chance.  Equal items are each reported.
+Odd input: a null or blank text holds nothing.  A null or blank item is not
+searched for.  Items below ``EXACT_BELOW`` characters would match by chance with
+edits, so they must occur unchanged and as whole words.  Equal items are each
+reported.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from epirank.sources.tables import read_table
 
 #: Characters of benchmark text that one automaton holds; a larger benchmark is searched in parts.
 PART_CHARS = 4_000_000
+#: Shorter items have no budget of edits.
+EXACT_BELOW = 40
 MATCHES = "array<struct<item_id:long,start:long,end:long,edits:int>>"
 
 
@@ -63,12 +66,17 @@ def best_end(pattern: str, text: str, budget: int) -> tuple[int, int]:
     return best, end
 
 
+def is_part_of_word(text: str, start: int, end: int) -> bool:
+    """Whether a letter or digit at either end of the place has another one beside it."""
+    return text[max(0, start - 1) : start + 1].isalnum() * (start > 0) or text[end - 1 : end + 1].isalnum() * (end < len(text))
+
+
 class PassageFinder:
     """Finds benchmark items in texts."""
 
     def __init__(self, items: list[tuple[int, str]], error_rate: float):
         self.items = items
-        self.budgets = [int(len(text) * error_rate) for _, text in items]
+        self.budgets = [int(len(text) * error_rate) * (len(text) >= EXACT_BELOW) for _, text in items]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for k, (_, text) in enumerate(items):
             n = self.budgets[k] + 1
@@ -90,6 +98,8 @@ class PassageFinder:
                 if k in found and found[k]["edits"] == 0:
                     continue
                 start = last + 1 - length - offset
+                if len(item) < EXACT_BELOW and is_part_of_word(text, start, start + length):
+                    continue
                 # Hits of several pieces point to about the same place: search it once.
                 if start in searched.get(k, ()):
                     continue
@@ -109,13 +119,14 @@ _FINDERS: dict[str, PassageFinder] = {}
 
 
 def finder_of_worker(name: str, items: Broadcast, error_rate: float) -> PassageFinder:
-    """The finder of that name, built once in each Python worker."""
+    """The finder of that name, built once in each Python worker, which keeps one at a time."""
     if name not in _FINDERS:
+        _FINDERS.clear()
         _FINDERS[name] = PassageFinder(items.value, error_rate)
     return _FINDERS[name]
 
 
-def passage_matchers(benchmark: DataFrame, error_rate: float, min_chars: int) -> list[Callable[[Column], Column]]:
+def passage_matchers(benchmark: DataFrame, error_rate: float) -> list[Callable[[Column], Column]]:
     """Column functions from a text to its matches, one for each part of the benchmark.
 
     A part holds at most ``PART_CHARS`` characters, so that what a task gets is
@@ -126,7 +137,7 @@ def passage_matchers(benchmark: DataFrame, error_rate: float, min_chars: int) ->
     size = 0
     for item_id, text in benchmark.select("item_id", "text").toLocalIterator():
         text = normalised(text)
-        if len(text) < min_chars:
+        if not text:
             continue
         if size + len(text) > PART_CHARS and parts[-1]:
             parts.append([])
@@ -147,9 +158,7 @@ def passage_matchers(benchmark: DataFrame, error_rate: float, min_chars: int) ->
     return [matcher(items) for items in parts if items]
 
 
-def find_benchmark_passages(
-    documents: DataFrame, benchmark: DataFrame, error_rate: float = 0.08, min_chars: int = 40
-) -> DataFrame:
+def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, error_rate: float = 0.08) -> DataFrame:
     """Documents that hold a benchmark item with at most ``error_rate`` edits a character.
 
     ``documents`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
@@ -159,7 +168,7 @@ def find_benchmark_passages(
     """
     found = [
         documents.select("doc_id", F.inline(matches(F.col("text"))))
-        for matches in passage_matchers(benchmark, error_rate, min_chars)
+        for matches in passage_matchers(benchmark, error_rate)
     ]
     if not found:
         return documents.where("false").select("doc_id", F.inline(F.lit(None).cast(MATCHES)))
@@ -169,11 +178,9 @@ def find_benchmark_passages(
     return result
 
 
-def without_benchmark_passages(
-    documents: DataFrame, benchmark: DataFrame, error_rate: float = 0.08, min_chars: int = 40
-) -> DataFrame:
+def without_benchmark_passages(documents: DataFrame, benchmark: DataFrame, error_rate: float = 0.08) -> DataFrame:
     """The documents, all columns unchanged, that hold no benchmark item."""
-    for matches in passage_matchers(benchmark, error_rate, min_chars):
+    for matches in passage_matchers(benchmark, error_rate):
         documents = documents.where(F.size(matches(F.col("text"))) == 0)
     return documents
 

@@ -100,7 +100,7 @@ def training_rows(labelled: DataFrame, rows_per_language: int) -> list[tuple[str
     sizes = labelled.groupBy("lang").count().withColumn("share", F.lit(rows_per_language) / F.col("count"))
     # One row for each language, as many as the model has columns: small enough to broadcast.
     chosen = labelled.join(F.broadcast(sizes.select("lang", "share")), "lang").where(
-        F.pmod(F.xxhash64("doc_id", F.lit("training")), F.lit(1_000_000)) < F.col("share") * 1_000_000
+        F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("training")), 1) < F.col("share") * 2.0**63
     )
 
     @F.pandas_udf("struct<place:binary,n:binary>")

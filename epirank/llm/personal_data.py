@@ -116,7 +116,7 @@ def rule_spans(text: str) -> list[tuple[int, int, int]]:
 
 def shape(word: str) -> str:
     """Letters as ``x``, runs of them as one; digits as ``0``; the rest as it is."""
-    return re.sub(r"[^\W\d_]+", "x", re.sub(r"[0-9]", "0", word[:40]))
+    return re.sub(r"[^\W\d_]+", "x", re.sub(r"[0-9]", "0", word))
 
 
 def chains(text: str) -> list[list[re.Match]]:
@@ -130,9 +130,19 @@ def chains(text: str) -> list[list[re.Match]]:
     return runs
 
 
+def word_before(text: str, at: int) -> str:
+    """The whole word that ends before ``at``, white space between them left out."""
+    while at and text[at - 1].isspace():
+        at -= 1
+    start = at
+    while start and not text[start - 1].isspace():
+        start -= 1
+    return text[start:at]
+
+
 def features(text: str, run: list[re.Match]) -> list[tuple[str, ...]]:
     """Per word: its shape, its neighbours' shapes, its digits, and the word before the run."""
-    before = text[max(0, run[0].start() - 30) : run[0].start()].lower().split()
+    before = word_before(text, run[0].start())
     shapes = ["^", *(shape(word[0]) for word in run), "$"]
     return [
         (
@@ -140,7 +150,7 @@ def features(text: str, run: list[re.Match]) -> list[tuple[str, ...]]:
             "after " + shapes[i - 1],
             "before " + shapes[i + 1],
             f"digits {min(20, shapes[i].count('0'))}",
-            "follows " + (before[-1].strip(".,:;") if before and i == 1 else ""),
+            "follows " + (before.lower().strip(".,:;") if i == 1 else ""),
         )
         for i in range(1, len(shapes) - 1)
     ]

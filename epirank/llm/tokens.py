@@ -14,7 +14,11 @@ character:
   lowest score; neighbouring unknown characters form one token, or one token
   per UTF-8 byte where the vocabulary has all byte pieces.
 
-Words repeat, so each Python worker remembers the counts of recent words.
+Control and byte pieces stand for no text, so their names in a text are ordinary
+characters.  A file whose scores are the ranks of merges holds no probabilities;
+its pieces are then taken to be as frequent as their rank in a Zipf distribution.
+
+Words repeat, so each Python worker remembers the counts of recent short words.
 
 Odd input: a null or empty text has no tokens.  Repeated rows and other columns
 change nothing.
@@ -22,6 +26,7 @@ change nothing.
 
 from __future__ import annotations
 
+import math
 import os
 import re
 from collections.abc import Iterator
@@ -38,16 +43,25 @@ from epirank.sources.tables import read_table
 
 #: How far below the lowest piece an unknown character scores.
 UNKNOWN_PENALTY = 10.0
-#: Words a worker remembers before it starts anew.
-REMEMBERED_WORDS = 500_000
+#: Words a worker remembers before it starts anew, and the longest of them.
+REMEMBERED_WORDS, REMEMBERED_CHARS = 500_000, 40
+#: Control, unknown and byte pieces.
+NO_TEXT = re.compile("<(unk|s|/s|pad|0x[0-9A-F]{2})>")
 #: A word with the spaces before it.
 WORD = re.compile("▁+[^▁]*")
 
 
 def read_vocabulary(model_file: str) -> tuple[list[tuple[str, float]], int]:
-    """Pieces with their scores and the unknown piece's id, from a SentencePiece file."""
+    """Pieces with their log-probabilities and the unknown piece's id, from a SentencePiece file.
+
+    Scores that are all whole numbers are merge ranks, counted down from 0.
+    """
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
-    return [(model.id_to_piece(i), model.get_score(i)) for i in range(len(model))], model.unk_id()
+    pieces = [(model.id_to_piece(i), model.get_score(i)) for i in range(len(model))]
+    if all(score == int(score) for _, score in pieces):
+        total = sum(1 / (2 - score) for _, score in pieces)
+        pieces = [(piece, -math.log((2 - score) * total)) for piece, score in pieces]
+    return pieces, model.unk_id()
 
 
 class UnigramCounter:
@@ -55,8 +69,8 @@ class UnigramCounter:
 
     def __init__(self, pieces: list[tuple[str, float]], unknown_id: int):
         self.automaton = ahocorasick.Automaton()
-        for i, (piece, score) in enumerate(pieces):
-            if piece:
+        for piece, score in pieces:
+            if piece and not NO_TEXT.fullmatch(piece):
                 self.automaton.add_word(piece, (len(piece), score))
         self.automaton.make_automaton()
         known = {piece for piece, _ in pieces}
@@ -101,9 +115,11 @@ class UnigramCounter:
         for word in WORD.findall(text if text[0] == "▁" else "▁" + text):
             n = seen.get(word)
             if n is None:
-                if len(seen) >= REMEMBERED_WORDS:
-                    seen.clear()
-                seen[word] = n = self.count_word(word)
+                n = self.count_word(word)
+                if len(word) <= REMEMBERED_CHARS:
+                    if len(seen) >= REMEMBERED_WORDS:
+                        seen.clear()
+                    seen[word] = n
             total += n
         return total
 

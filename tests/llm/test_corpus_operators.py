@@ -110,6 +110,19 @@ def test_token_counts_equal_the_tokenizer(spark):
         assert [counter.count(t) for t in texts] == [len(theirs.encode(t, add_special_tokens=False).ids) for t in texts]
 
 
+def test_counts_are_near_those_of_merges_over_the_same_pieces():
+    import sentencepiece
+
+    model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    merges, counter = sentencepiece.SentencePieceProcessor(model_file=model_file), tokens.UnigramCounter(*tokens.read_vocabulary(model_file))
+    english = "The cat sat on the mat while it was raining, and nobody came to see the house by the river. "
+    assert abs(counter.count(english * 20) / len(merges.encode(english * 20)) - 1) < 0.05
+    for text in ("the cat", "x</s>y", "a <0x0A> b"):  # names of control pieces are ordinary text
+        assert counter.count(text) == len(merges.encode(text))
+    counter.count("x" * 10_000)
+    assert max(map(len, counter.seen)) <= tokens.REMEMBERED_CHARS
+
+
 def test_equally_good_cuts_prefer_the_longer_last_piece():
     counter = tokens.UnigramCounter([("?", 0.0), ("a", -1.0), ("b", -1.0), ("c", -1.0), ("ab", -2.0), ("bc", -2.0)], 0)
     assert counter.count_word("abc") == 2
@@ -256,14 +269,17 @@ def test_edited_benchmark_passages_are_found(spark):
         for _ in range(i // 12 * 3):
             item[rng.randrange(len(item))] = rng.choice("xyz")
         rows.append((i, f"{prose(rng, 40)}\n{''.join(item).upper()}  {prose(rng, 40)}"))
-    rows += [(100, None), (101, ""), (102, prose(rng, 3000))]
+    rows += [(100, None), (101, ""), (102, prose(rng, 3000)), (103, "bathe river"), (104, "By the  river."), (105, "A stone light\ngrass +")]
     documents = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, item_id int")
-    benchmark = spark.createDataFrame([*items, (50, None), (51, "the"), (52, items[0][1])], "item_id long, text string")
+    short = [(51, "the river"), (53, "stone Light grass +".lower())]
+    benchmark = spark.createDataFrame([*items, (50, None), *short, (52, items[0][1])], "item_id long, text string")
     got = {(r.doc_id, r.item_id) for r in decontaminate.find_benchmark_passages(documents, benchmark).collect()}
     want = {
         (d, i) for d, text in rows for i, item in [*items, (52, items[0][1])]
         if edits(item, decontaminate.normalised(text)) <= int(len(item) * 0.08)
     }
+    # Short items must be there unchanged, as whole words.
+    want |= {(d, i) for d, text in rows for i, item in short if re.search(rf"(?<!\w){re.escape(item)}(?!\w)", decontaminate.normalised(text))}
     assert got == want and len(got) > 30
     clean = decontaminate.without_benchmark_passages(documents, benchmark)
     assert clean.columns == documents.columns
