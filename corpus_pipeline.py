@@ -6,7 +6,10 @@ returns the training mix.  A stage's result is written as Parquet and read again
 by the next one, so a stage that fails is repeated from its input.
 
 Odd input: documents without an id, and different documents that share one, are
-documents of their own in every stage.
+documents of their own in every stage.  A null or empty text has no language, so
+the first stage drops it.  An empty table gives an empty mix.  Other columns pass
+through unchanged whatever their names, but for ``mix_position`` and ``mix_words``,
+which the last stage sets.
 """
 
 from __future__ import annotations
@@ -19,24 +22,38 @@ from epirank.session import new_work_dir
 from epirank.sources.tables import read_table
 
 
-def with_row_key(docs: DataFrame) -> DataFrame:
-    """Add ``row_key``, which only rows that are equal in every column share.
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores after it where documents have such a column."""
+    while name in docs.columns:
+        name += "_"
+    return name
+
+
+def with_row_key(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Add a key that only rows equal in every column share, and return its name.
 
     Keys sort by ``doc_id``, those without one last, then by a hash of the row.
     """
+    name = free_name(docs, "row_key")
     # Hashes pass over nulls, so which columns are null is hashed as well.
     row_hash = F.xxhash64(*docs.columns, *(F.col(c).isNull() for c in docs.columns))
-    return docs.withColumn("row_key", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", row_hash.alias("row_hash")))
+    return docs.withColumn(name, F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", row_hash.alias("row_hash"))), name
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told, such as those without a letter.
+    """Fill in missing languages, and drop documents whose language can't be told.
 
-    A text in several languages scores low in each of them, so a low score alone
-    is no reason to drop it.
+    The classifier learns from the documents that have a ``lang``.  A text in
+    several languages scores low in each of them, so a low score alone is no
+    reason to drop it.
     """
-    predict = language.predictor(spark, language.fit_language_model(docs))
-    return docs.where(predict("text")["lang_pred"] != language.UNDETERMINED)
+    model = language.fit_language_model(docs)
+    if not model.languages:  # nothing to learn from
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    predict = language.predictor(spark, model)
+    predicted = free_name(docs, "lang_pred")
+    known = docs.withColumn(predicted, predict("text")["lang_pred"]).where(F.col(predicted) != language.UNDETERMINED)
+    return known.withColumn("lang", F.coalesce("lang", predicted)).drop(predicted)
 
 
 def delete_repeated_runs(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -46,10 +63,10 @@ def delete_repeated_runs(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group: the one with the smallest id, if any has one."""
-    keyed = with_row_key(docs)
-    groups = simhash.near_duplicate_documents(keyed.select(F.col("row_key").alias("doc_id"), "text"))
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("row_key"))
-    return keyed.join(first, "row_key", "left_semi").dropDuplicates(["row_key"]).select(*docs.columns)
+    keyed, key = with_row_key(docs)
+    groups = simhash.near_duplicate_documents(keyed.select(F.col(key).alias("doc_id"), "text"))
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias(key))
+    return keyed.join(first, key, "left_semi").dropDuplicates([key]).drop(key)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -62,11 +79,11 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
     ``mix_words`` says how many of its words the use takes.
     """
-    keyed = with_row_key(docs.drop("mix_position", "mix_words"))
-    mixed = mixing.mix_sources(keyed.select(F.col("row_key").alias("doc_id"), "source", "text"))
-    uses = mixed.select(F.col("doc_id").alias("row_key"), F.inline("uses").alias("mix_position", "mix_words"))
+    keyed, key = with_row_key(docs.drop("mix_position", "mix_words"))
+    mixed = mixing.mix_sources(keyed.select(F.col(key).alias("doc_id"), "source", "text"))
+    uses = mixed.select(F.col("doc_id").alias(key), F.inline("uses").alias("mix_position", "mix_words"))
     # Equal rows have a use each, so one of them is enough to join.
-    return keyed.dropDuplicates(["row_key"]).join(uses, "row_key").orderBy("mix_position", "row_key").drop("row_key")
+    return keyed.dropDuplicates([key]).join(uses, key).orderBy("mix_position", key).drop(key)
 
 
 STAGES = [
