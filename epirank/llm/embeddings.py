@@ -5,6 +5,9 @@ of a bounded sample, down to leaves.  A vector close to a split goes to both
 sides (spill overlap), so close vectors rarely part in one tree and practically
 never in all.  A split that would pass through a dense group is moved beside it
 or left out, so a large group of near-copies stays together in one leaf.
+The first levels are fitted on the driver from a bounded sample; leaves that hold
+too many vectors are then split on, level by level, at quantiles taken where the
+vectors are, so leaves don't grow with the table.
 Vectors are compared only within leaves; every pair found is
 verified by its cosine, counted once, and united with the others it reaches.
 
@@ -14,7 +17,8 @@ vectors is spread over several tasks.
 
 Odd input: a vector that is null, empty, zero, or holds null or non-finite
 components links with nothing, and so does one without a label.  Vectors of
-different length never link.  Repeated rows count as vectors of their own.
+different length never link.  Repeated rows count as vectors of their own, and so
+do different vectors that share an id.
 """
 
 from __future__ import annotations
@@ -34,6 +38,8 @@ SPLITS = (1 / 2, 1 / 4, 3 / 4)
 #: Share of a node's sample that a split may send to both sides.  Evenly spread
 #: vectors stay near 0.08; a split through a group of near-copies is far above.
 MOST_SPILLED = 0.2
+#: Steps in which a large leaf's spread is known.
+QUANTILES = 100
 
 
 def threshold_of(at: np.ndarray, spill: float) -> float:
@@ -46,6 +52,12 @@ def threshold_of(at: np.ndarray, spill: float) -> float:
     return math.inf
 
 
+def direction(seed: int, tree: int, level: int, width: int) -> np.ndarray:
+    """The random direction in which all nodes of a tree's level are split."""
+    drawn = np.random.default_rng([seed, tree, level]).standard_normal(width)
+    return drawn / np.linalg.norm(drawn)
+
+
 def fit_forest(
     sample: np.ndarray, n_trees: int, depth: int, seed: int, spill: float
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -54,9 +66,9 @@ def fit_forest(
     Node 1 is a tree's root; node ``n`` has the children ``2n`` and ``2n + 1``.
     A node that isn't split hands all its vectors to the first of them.
     """
-    rng = np.random.default_rng(seed)
-    directions = rng.standard_normal((n_trees, depth, sample.shape[1]))
-    directions /= np.linalg.norm(directions, axis=2, keepdims=True)
+    directions = np.array([
+        [direction(seed, tree, level, sample.shape[1]) for level in range(depth)] for tree in range(n_trees)
+    ]).reshape(n_trees, depth, sample.shape[1])
     thresholds = np.full((n_trees, 2**depth), math.inf)
     for tree in range(n_trees):
         node = np.ones(len(sample), dtype=np.int64)
@@ -87,6 +99,61 @@ def leaves_of(unit: np.ndarray, forest: tuple[np.ndarray, np.ndarray], spill: fl
     return np.split(leaf[order], np.searchsorted(row[order], np.arange(1, len(unit))))
 
 
+def place_along(directions: np.ndarray):
+    """A column function from a vector and its tree to its place along the tree's direction."""
+    def place(embedding: pd.Series, tree: pd.Series) -> pd.Series:
+        return pd.Series((_unit(embedding, directions.shape[1]) * directions[tree]).sum(axis=1))
+
+    return F.pandas_udf(place, "double")
+
+
+def split_large_leaves(
+    vectors: DataFrame, n_trees: int, depth: int, width: int, leaf_rows: int, seed: int, spill: float
+) -> DataFrame:
+    """Split leaves on until none has more than ``leaf_rows`` vectors that a split can part.
+
+    ``vectors`` has ``rep``, ``embedding`` and ``leaves``; so has the result.  Each
+    round splits every large leaf once, at one of the places in ``SPLITS``, as
+    quantiles of all its vectors show them.  Leaves are numbered across rounds.
+    """
+    @F.pandas_udf("double")
+    def threshold(places: pd.Series) -> pd.Series:
+        return pd.Series([threshold_of(np.asarray(at), spill) for at in places])
+
+    shares = [i / QUANTILES for i in range(QUANTILES + 1)]
+    open_leaves = vectors.select("rep", "embedding", F.explode("leaves").alias("leaf"))
+    open_leaves = open_leaves.withColumn("tree", F.shiftright("leaf", depth + 1)).withColumn("node", F.col("leaf").cast("string")).drop("leaf")
+    closed, level = None, depth
+    while True:
+        sizes = open_leaves.groupBy("node").agg(F.count("*").alias("n"))
+        small = open_leaves.join(sizes.where(F.col("n") <= leaf_rows), "node", "left_semi").select("rep", "node")
+        closed = small if closed is None else closed.union(small)
+        large = open_leaves.join(sizes.where(F.col("n") > leaf_rows), "node", "left_semi")
+
+        directions = np.array([direction(seed, tree, level, width) for tree in range(n_trees)])
+        placed = saved(large.withColumn("at", place_along(directions)("embedding", "tree")), "large-leaves")
+        cuts = saved(
+            placed.groupBy("node").agg(F.percentile_approx("at", shares, 1000).alias("places"))
+            .select("node", threshold("places").alias("cut")),
+            "cuts",
+        )
+        # A node that no split can part is compared whole.
+        whole = cuts.where("cut = double('Infinity')")
+        closed = closed.union(placed.join(whole, "node", "left_semi").select("rep", "node"))
+        if cuts.where("cut < double('Infinity')").isEmpty():
+            break
+        left, right = F.col("at") - F.col("cut") < spill, F.col("at") - F.col("cut") >= -spill
+        open_leaves = placed.join(cuts.where("cut < double('Infinity')"), "node").select(
+            "rep", "embedding", "tree",
+            F.explode(F.array_compact(F.array(
+                F.when(left, F.concat("node", F.lit("0"))), F.when(right, F.concat("node", F.lit("1")))
+            ))).alias("node"),
+        )
+        level += 1
+    leaves = closed.groupBy("rep").agg(F.array_sort(F.collect_set(F.shiftrightunsigned(F.xxhash64("node"), 1))).alias("leaves"))
+    return vectors.drop("leaves").join(leaves, "rep")
+
+
 def _unit(vectors: pd.Series, width: int | None = None) -> np.ndarray:
     """Rows of length one in double precision, padded with zeros to ``width``."""
     out = np.zeros((len(vectors), width or len(vectors.iloc[0])))
@@ -114,7 +181,7 @@ def links_in_cell(cell: pd.DataFrame, min_cosine: float) -> pd.DataFrame:
         linked &= chunk[:, None] != chunk[None, :]
     i, j = np.nonzero(np.triu(linked))
     if not len(i):
-        return pd.DataFrame({"rep": [], "n": [], "reaches": []}).astype("int64")
+        return pd.DataFrame({"first_id": [], "rep": [], "n": [], "to_id": [], "to_rep": []}).astype("int64")
     longest = cell["leaves"].map(len).max()
     padded = np.full((len(cell), longest), -1, dtype=np.int64)
     for row, leaves in enumerate(cell["leaves"]):
@@ -126,9 +193,11 @@ def links_in_cell(cell: pd.DataFrame, min_cosine: float) -> pd.DataFrame:
         a, b = a[first == cell["leaf"].iat[0]], b[first == cell["leaf"].iat[0]]
         np.add.at(n, a, copies[b])
         np.add.at(n, b, copies[a])
-    rep = cell["rep"].to_numpy()
-    smallest = rep.copy()
-    while True:  # spread the smallest id along the links
+    rep, first_id = cell["rep"].to_numpy(), cell["first_id"].to_numpy()
+    order = np.lexsort((rep, first_id))
+    smallest = np.empty(len(cell), dtype=np.int64)
+    smallest[order] = np.arange(len(cell))
+    while True:  # spread the place of the smallest id along the links
         spread = smallest.copy()
         np.minimum.at(spread, i, smallest[j])
         np.minimum.at(spread, j, smallest[i])
@@ -136,7 +205,8 @@ def links_in_cell(cell: pd.DataFrame, min_cosine: float) -> pd.DataFrame:
             break
         smallest = spread
     has = linked.any(axis=1)
-    return pd.DataFrame({"rep": rep[has], "n": n[has], "reaches": smallest[has]})
+    to = order[smallest[has]]
+    return pd.DataFrame({"first_id": first_id[has], "rep": rep[has], "n": n[has], "to_id": first_id[to], "to_rep": rep[to]})
 
 
 def alone(vectors: DataFrame) -> DataFrame:
@@ -172,16 +242,17 @@ def near_duplicate_vectors(
     )
     classes = saved(
         vectors.where(usable).groupBy("label", "embedding")
-        .agg(F.min("vec_id").alias("rep"), F.count("*").alias("copies"))
-        .withColumn("width", F.size("embedding")),
+        .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+        .withColumn("width", F.size("embedding")).withColumn("rep", F.monotonically_increasing_id()),
         "vectors",
     )
     size = classes.agg(F.count("*").alias("n"), F.max("width").alias("width")).first()
     if not size.n:
         return alone(vectors)
-    sample = classes.orderBy(F.xxhash64("rep"), "rep").limit(sample_rows).select("embedding").toPandas()
-    depth = max(0, round(math.log2(min(size.n, sample_rows * leaf_rows / 16) / leaf_rows)))
-    depth = min(depth, int(math.log2(max(1, len(sample) / 16)))) if len(sample) >= 16 else 0
+    sample = classes.orderBy(F.xxhash64("embedding"), "first_id").limit(sample_rows).select("embedding").toPandas()
+    wanted = max(0, round(math.log2(size.n / leaf_rows)))
+    # The sample allows this many levels with enough vectors in each node.
+    depth = min(wanted, int(math.log2(max(1, len(sample) / 16))))
     # Close vectors lie this far apart along a random direction, at one standard deviation.
     apart = math.sqrt(max(0.0, 2 - 2 * min_cosine) / size.width)
     forest = fit_forest(_unit(sample["embedding"], size.width), n_trees, depth, seed, apart / 2)
@@ -190,16 +261,22 @@ def near_duplicate_vectors(
     def route(embedding: pd.Series) -> pd.Series:
         return pd.Series(leaves_of(_unit(embedding, size.width), forest, apart / 2))
 
+    routed = classes.withColumn("leaves", route("embedding"))
+    if wanted > depth:
+        routed = split_large_leaves(routed, n_trees, depth, size.width, leaf_rows, seed, apart / 2)
     cells = into_cells(
-        classes.withColumn("leaves", route("embedding")).withColumn("leaf", F.explode("leaves")),
-        ["label", "width", "leaf"], F.col("rep"), leaf_rows,
+        routed.withColumn("leaf", F.explode("leaves")), ["label", "width", "leaf"], F.col("rep"), leaf_rows
     )
     found = saved(
         cells.groupBy("label", "width", "leaf", "cell_a", "cell_b")
-        .applyInPandas(lambda cell: links_in_cell(cell, min_cosine), "rep long, n long, reaches long"),
+        .applyInPandas(lambda cell: links_in_cell(cell, min_cosine), "first_id long, rep long, n long, to_id long, to_rep long"),
         "vector-links",
     )
-    components = connected_components(found, "rep", "reaches")
+    # Nodes sort by id first, so a component is named by its smallest.
+    components = connected_components(
+        found.select(F.struct("first_id", "rep").alias("a"), F.struct(F.col("to_id").alias("first_id"), F.col("to_rep").alias("rep")).alias("b")),
+        "a", "b",
+    ).select(F.col("node.rep").alias("node"), F.col("component.first_id").alias("component"))
     counts = found.groupBy("rep").agg(F.sum("n").alias("others"))
     grouped = (
         classes.drop("width").join(counts, "rep", "left")
@@ -208,7 +285,7 @@ def near_duplicate_vectors(
     linked = vectors.where(usable).join(grouped, ["label", "embedding"]).select(
         "vec_id",
         (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("component", "rep").alias("component_id"),
+        F.coalesce("component", "first_id").alias("component_id"),
     )
     return linked.withColumn("kept", F.col("vec_id") == F.col("component_id")).union(
         alone(vectors.where(~F.coalesce(usable, F.lit(False))))

@@ -83,6 +83,34 @@ def test_near_vectors_match_brute_force(spark):
     assert all((r.n_links, r.component_id, r.kept) == (0, i, True) for i, r in got.items() if i >= 2000)
 
 
+def near_pairs(rng, n, width, cosine):
+    """``n`` vectors, every other one at that cosine from the one before, else far apart."""
+    vectors = rng.standard_normal((n, width))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    aside = rng.standard_normal((n // 2, width))
+    aside -= (aside * vectors[::2]).sum(axis=1, keepdims=True) * vectors[::2]
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    vectors[1::2] = cosine * vectors[::2] + (1 - cosine**2) ** 0.5 * aside
+    return vectors
+
+
+@pytest.mark.parametrize("sample_rows", [20_000, 200])  # a small sample leaves most levels to later rounds
+def test_hardly_any_link_is_missed_over_several_levels(spark, sample_rows):
+    vectors = near_pairs(np.random.default_rng(8), 8000, 64, 0.9805)
+    frame = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    found = embeddings.near_duplicate_vectors(frame, leaf_rows=100, sample_rows=sample_rows).collect()
+    assert len(found) == 8000 and all(r.component_id in (r.vec_id, r.vec_id - 1) for r in found)
+    assert sum(r.n_links for r in found) >= 0.99 * 8000
+
+
+def test_different_vectors_may_share_an_id(spark):
+    one, other, third = [1.0, 0.0], [0.0, 1.0], [0.0, 1.001]
+    rows = [(5, one, 0), (5, other, 0), (3, third, 0), (9, one, 0), (9, one, 0)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    got = sorted((r.vec_id, r.n_links, r.component_id) for r in embeddings.near_duplicate_vectors(frame).collect())
+    assert got == [(3, 1, 3), (5, 1, 3), (5, 2, 5), (9, 2, 5), (9, 2, 5)]
+
+
 def test_a_large_dense_group_keeps_all_its_links(spark):
     rng = np.random.default_rng(6)
     group = rng.standard_normal(64) + 0.13 * rng.standard_normal((1000, 64))
