@@ -7,13 +7,13 @@ replacing the previous table.  Objects with repeated codes or names all stay.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from epirank.operators.filters import filter_not_null
+from epirank.operators.filters import filter_not_null, require_key
 from epirank.session import new_work_dir
-from epirank.sinks.tables import read_partitioned_parquet, write_partitioned_parquet
-from epirank.sources.payloads import latest_records
+from epirank.sinks.tables import read_partitioned_parquet, read_written_table, write_partitioned_parquet, write_table
+from epirank.sources.payloads import explode_json_array, flatten_fields, latest_records, valid_fetches
 from epirank.sources.tables import Tables
 
 DIMENSION_COLUMNS = ("country", "country_code", "population", "region")
@@ -56,3 +56,38 @@ def run_scan_dimension_parquet(spark: SparkSession, tables_dir: str, table_path:
     recovering region from the partition folders."""
     dim = run_curate_country_dimension(spark, tables_dir, table_path)
     return dim.select("country", "population", "region")
+
+
+def country_dimension_history(fetches: DataFrame) -> DataFrame:
+    """What every valid response stated of each code, and for how long: country_code,
+    country, population, region, valid_from, valid_to.
+
+    A row is an unbroken run of responses with the same values; it ends with the
+    first response that states others or none, and is still valid (valid_to
+    null) if there is no such response.  Of responses at the same time the one
+    with the greatest id counts.
+
+    Only the table of responses, one row for each call, is ordered as a whole; a
+    code's rows are one for each response at most.
+    """
+    newest = F.max_by(F.struct("fetch_id", "fetched_at", "elements"), "fetch_id").alias("newest")
+    responses = valid_fetches(fetches).groupBy("fetched_at").agg(newest).select("newest.*").checkpoint(eager=True)
+    times = responses.select("fetched_at", F.lead("fetched_at").over(Window.orderBy("fetched_at")).alias("next_at"))
+    records = require_key(filter_not_null(flatten_fields(explode_json_array(responses)), "population"))
+    stated = records.groupBy("cca3", "fetched_at").agg(
+        F.max_by(F.struct("country", "population", F.nullif("region", F.lit("")).alias("region")), "pos").alias("values")
+    ).join(times, "fetched_at")
+    in_time = Window.partitionBy("cca3").orderBy("fetched_at")
+    goes_on = (F.lag("next_at").over(in_time) == F.col("fetched_at")) & F.lag("values").over(in_time).eqNullSafe(F.col("values"))
+    runs = stated.withColumn("starts", (~F.coalesce(goes_on, F.lit(False))).cast("int")).withColumn("run", F.sum("starts").over(in_time))
+    return runs.groupBy(F.col("cca3").alias("country_code"), "run", "values").agg(
+        F.min("fetched_at").alias("valid_from"), F.max_by("next_at", "fetched_at").alias("valid_to")
+    ).select("country_code", "values.country", "values.population", "values.region", "valid_from", "valid_to")
+
+
+def run_country_dimension_history(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+    """Job: write the dimension's history and return it as read back."""
+    path = table_path or f"{new_work_dir(spark, 'dimension-history')}/countries"
+    rows = country_dimension_history(Tables(spark, tables_dir).payload_fetches)
+    write_table(rows, path)
+    return read_written_table(spark, path, rows.schema)
