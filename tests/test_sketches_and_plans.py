@@ -85,8 +85,9 @@ def test_top_k_tie_order_is_defined(spark):
 
 def test_raw_plan_is_jvm_only_and_top_k(spark, sf001, scratch):
     from epirank.plans.records import ingest_country_records, scan_json_records
-    from epirank.plans.reports import raw_rate_report
+    from epirank.plans.reports import raw_rate_report, strict_totals
     from epirank.sources.objects import ObjectStore
+    from epirank.sources.series import series_lines
 
     tables = Tables(spark, sf001)
     store = ObjectStore(f"{scratch}/store")
@@ -95,4 +96,14 @@ def test_raw_plan_is_jvm_only_and_top_k(spark, sf001, scratch):
     plan = report._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
     assert "Python" not in plan and "ArrowEval" not in plan
+    # The report's totals are materialised before its join.
+    file_name = "timeseries_confirmed_global.csv"
+    totals = strict_totals(series_lines(tables.series_rows, tables.series_files, file_name), file_name)
+    plan = totals._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "ArrowEval" not in plan
     assert "PushedFilters: [IsNotNull(file_name), EqualTo(file_name,timeseries_confirmed_global.csv)]" in plan
+
+
+def test_an_empty_name_is_a_name(spark):
+    names = spark.createDataFrame([(1, ""), (1, "a"), (2, "")], "snapshot_id long, name string")
+    assert {r.snapshot_id: r.names for r in approx_distinct_names(names).collect()} == {1: 2, 2: 1, None: 2}
