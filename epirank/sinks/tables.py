@@ -18,28 +18,47 @@ from epirank.session import new_work_dir
 from epirank.sinks.objects import put_object
 from epirank.sources.objects import _filesystem
 
-#: Names the folder of a table's current version.
+#: Names the folder of a table's current version, and any with later changes to it.
 CURRENT = "_current"
 
 
+def new_folder(path: str, kind: str) -> str:
+    """A folder of its own under ``path`` for one write."""
+    return f"{path}/{kind}-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
+def set_current(path: str, folders: list[str]) -> None:
+    """Make ``folders``, all under ``path``, what the table consists of, in one step."""
+    filesystem, base = _filesystem(path)
+    names = "\n".join(folder.removeprefix(f"{path}/") for folder in folders)
+    put_object(filesystem, f"{base}/{CURRENT}", [names.encode()])
+
+
 def write_table(df: DataFrame, path: str, by: str | None = None) -> None:
     """Replace the table at ``path`` with ``df``, with one folder per ``by`` value if given."""
-    version = f"version-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    version = new_folder(path, "version")
     writer = df.write.partitionBy(by) if by else df.write
-    writer.parquet(f"{path}/{version}")
-    filesystem, base = _filesystem(path)
-    put_object(filesystem, f"{base}/{CURRENT}", [version.encode()])
+    writer.parquet(version)
+    set_current(path, [version])
 
 
-def current_version(path: str) -> str | None:
-    """The folder of the table's current version; None before the first write."""
+def current_folders(path: str) -> list[str]:
+    """The folders the table consists of; none before the first write."""
     from pyarrow import fs as pafs
 
     filesystem, base = _filesystem(path)
     if filesystem.get_file_info(f"{base}/{CURRENT}").type == pafs.FileType.NotFound:
-        return None
+        return []
     with filesystem.open_input_stream(f"{base}/{CURRENT}") as stream:
-        return f"{path}/{stream.read().decode()}"
+        return [f"{path}/{name}" for name in stream.read().decode().split("\n")]
+
+
+def current_version(path: str) -> str | None:
+    """The folder of the table's current version; None before the first write."""
+    folders = current_folders(path)
+    if len(folders) > 1:
+        raise ValueError(f"{path} has changes beside its last full version; read it with the job that keeps it")
+    return folders[0] if folders else None
 
 
 def read_written_table(spark: SparkSession, path: str, schema) -> DataFrame:
