@@ -198,6 +198,21 @@ def test_editions_write_only_what_changed(spark, scratch, monkeypatch):
         assert current_folders(path) == folders
 
 
+def test_editions_are_dealt_by_line(spark):
+    counts = {(row, day): (row or 0) + day for row in (None, *range(40)) for day in range(1, 60)}
+    old = counts_of(spark, counts).coalesce(1)
+    new = counts_of(spark, counts | {(None, 5): 0, (7, 60): 1}).repartition(3)
+    changes = editions.edition_changes(old, new)
+    assert sorted(map(tuple, changes.collect()), key=str) == [(7, 60, "added", None, 1), (None, 5, "revised", 5, 0)]
+    exchanged = [line for line in changes._jdf.queryExecution().executedPlan().toString().split("\n") if "hashpartitioning" in line]
+    assert exchanged and not any("position" in line for line in exchanged)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)  # lines go over several batches
+    try:
+        assert changes.count() == 2
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
 def test_a_stopped_edition_leaves_the_table(spark, scratch):
     path = f"{scratch}/counts"
     write_table(counts_of(spark, {(1, 1): 5}), path)
