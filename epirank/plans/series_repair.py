@@ -11,6 +11,8 @@ shuffled, and only lines that fall somewhere take more than array arithmetic.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +60,19 @@ def repair_lines(counts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(filled, mask=missing))
 
 
+def repaired_days(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per day of each line: row_id, position, count, repaired."""
+    for batch in batches:
+        row_id, counts = batch.columns
+        lengths = counts.value_lengths().to_numpy(zero_copy_only=False)
+        first = np.repeat(np.cumsum(lengths) - lengths, lengths)
+        position = pa.array(np.arange(len(first)) - first + 1, pa.int32())
+        ids = row_id.take(pa.array(np.repeat(np.arange(len(lengths)), lengths)))
+        yield pa.record_batch(
+            [ids, position, counts.flatten(), repair_lines(counts).flatten()], ["row_id", "position", "count", "repaired"]
+        )
+
+
 def repaired_series(series_rows: DataFrame, series_files: DataFrame) -> DataFrame:
     """One row per line and day label of its file: row_id, position (1 for the
     first label), count (as in the long table) and repaired."""
@@ -67,11 +82,7 @@ def repaired_series(series_rows: DataFrame, series_files: DataFrame) -> DataFram
     lines = series_rows.where("cells is not null").join(days, "file_name").select(
         "row_id", F.transform(F.sequence(F.lit(1), "days"), count_on).alias("count")
     )
-    repair = F.arrow_udf(repair_lines, "array<double>")
-    days_of_line = lines.select("row_id", F.arrays_zip("count", repair("count").alias("repaired")).alias("days"))
-    return days_of_line.select("row_id", F.posexplode("days").alias("pos", "day")).select(
-        "row_id", (F.col("pos") + 1).alias("position"), F.col("day.count"), F.col("day.repaired")
-    )
+    return lines.mapInArrow(repaired_days, "row_id bigint, position int, count bigint, repaired double")
 
 
 def run_repair_series_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

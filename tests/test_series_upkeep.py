@@ -63,6 +63,11 @@ def test_repair_fills_gaps_within_each_line(spark):
     }
 
 
+def test_repaired_lines_become_rows_where_they_are_repaired(spark):
+    rows, files = series(spark, 3, [("A", "", "", ["1", "2", "3"])])
+    assert "Generate" not in repaired_series(rows, files)._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_repair_keeps_rows_and_sums(spark, data_root, scale):
     tables = Tables(spark, f"{data_root}/{scale}")
