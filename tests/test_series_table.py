@@ -38,6 +38,19 @@ def rows(df):
     return sorted((tuple(r) for r in df.collect()), key=str)
 
 
+def test_long_series_builds_no_pairs_per_line(spark):
+    files = spark.createDataFrame([("f", ["", "", "", "", "1/22/20", "1/23/20"])], "file_name string, header array<string>")
+    rows = spark.createDataFrame(
+        [(1, "f", "", "A", ["7", "+8", "9"]), (2, "f", "", "A", ["\t7"])],
+        "row_id long, file_name string, province string, country string, cells array<string>",
+    )
+    long = series_table.long_series(rows, files)
+    assert [(r.row_id, r.position, r["count"]) for r in long.orderBy("row_id", "position").collect()] == [
+        (1, 1, 7), (1, 2, 8), (2, 1, None), (2, 2, None)
+    ]
+    assert "arrays_zip" not in long._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_long_series(spark):
     files = files_of(spark, {"a": ["1/2/24", "2/30/24", "x"], "b": []})
     lines = lines_of(spark, [("a", "", " A ", ["1.9", None]), ("a", "P", None, ["1", "2", "3", "4"]), ("b", "", "A", ["1"]), ("c", "", "A", ["1"])])
