@@ -7,12 +7,17 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import pathlib
+
+import pytest
 
 from epirank.plans.records import ingest_country_records, plan_record_landing, scan_json_records
 from epirank.plans.reports import raw_rate_report
 from epirank.sinks.objects import write_objects
 from epirank.sources.objects import ObjectStore
-from epirank.streaming.ingest import curate_dimension_stream, land_records_stream, read_landed_log
+from epirank.streaming.ingest import (
+    curate_dimension_stream, land_records_stream, read_landed_log, read_synced_log, sync_files_stream,
+)
 from epirank.streaming.notices import dedup_notices, read_notice_stream, refresh_triggers
 from epirank.streaming.refresh import read_ranked_report, refresh_on_arrival
 
@@ -199,3 +204,48 @@ def test_earliest_response_wins_however_late_it_arrives(spark, scratch):
     assert run() == {"X": 1, "Y": 2}
     stored = {c: json.loads(open(f"{scratch}/store/landing/records/{c}.json").read()) for c in "XYZ"}
     assert (stored["X"]["population"], stored["Y"]["population"], stored["Z"]) == (1, 7, {})
+
+
+def sync_calls(spark, scratch, calls, inventory):
+    """Stream listing calls, given as lists of names, one per micro-batch; the files are in ``source``."""
+    schema = "snapshot_id bigint, listed_at timestamp, name string, type string, sha string, download_url string"
+    for i, names in enumerate(calls, 1):
+        rows = [(i, dt.datetime(2024, 1, i), n, "file", "s", f"file://{scratch}/source/{n}") for n in names]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("ignore").parquet(f"{scratch}/listing/call={i}")
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/listing/*")
+    store = ObjectStore(f"{scratch}/store")
+    query = sync_files_stream(stream, inventory, store, None, f"{scratch}/log", f"{scratch}/checkpoint")
+    query.awaitTermination()
+    return {(r.name, r.first_snapshot_id) for r in read_synced_log(spark, f"{scratch}/log").collect()}
+
+
+def test_file_stream_reads_the_inventory_once(spark, scratch):
+    write_objects(spark.createDataFrame([(f"{n}.csv", n) for n in "abcd"], "key string, body string"), f"{scratch}/source")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    keys = [("landing/series/old/b.csv",), ("landing/series/x.csv",), ("landing/records/a.csv",)]
+    inventory = spark.createDataFrame(keys, "key string").mapInArrow(counted, "key string")
+    calls = [["a.csv", "b.csv"], ["a.csv", "c.csv", "c.csv"], ["b.csv", "a.csv"], ["d.csv"]]
+    assert sync_calls(spark, scratch, calls, inventory) == {("a.csv", 1), ("c.csv", 2), ("d.csv", 4)}
+    assert read.value == len(keys)
+
+
+def test_file_stream_resumes_a_batch_that_failed_halfway(spark, scratch):
+    bodies = lambda names: spark.createDataFrame([(f"{n}.csv", n) for n in names], "key string, body string")
+    write_objects(bodies("abc"), f"{scratch}/source")
+    inventory = spark.createDataFrame([], "key string")
+    calls = [["a.csv"], ["b.csv", "c.csv", "late.csv"], ["c.csv"]]
+    with pytest.raises(Exception, match="could not fetch"):
+        sync_calls(spark, scratch, calls, inventory)
+    stored = {p: p.stat().st_mtime_ns for p in pathlib.Path(scratch, "store").rglob("*.csv")}
+    write_objects(bodies(["late"]), f"{scratch}/source")
+    every = {("a.csv", 1), ("b.csv", 2), ("c.csv", 2), ("late.csv", 2)}
+    assert sync_calls(spark, scratch, calls, inventory) == every
+    assert sync_calls(spark, scratch, calls, inventory) == every
+    assert {p: p.stat().st_mtime_ns for p in stored} == stored
+    assert {p.name for p in pathlib.Path(scratch, "store").rglob("*.csv")} == {name for name, _ in every}
